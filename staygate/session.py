@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,15 +33,27 @@ def build_session(master: str = "local[*]", app_name: str = "staygate",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    When it is unset on a local-mode session (tests, a laptop) a fresh temporary folder is used;
+    on a cluster an unset folder is an error, since a machine-local path is not shared.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="staygate-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """Root under which jobs write their tables and stream progress."""
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
