@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staygate.session import dynamic_overwrite
+
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
     T.StructField("file_name", T.StringType())])
@@ -18,10 +20,10 @@ ARCHIVE_SCHEMA = T.StructType([
 
 def archive_lines(lines: DataFrame, archive_dir: str, compression: str = "zstd") -> None:
     """Write (file_name, line_no, line) rows into the archive, replacing re-archived files."""
-    (lines.select(F.col("line_no").cast("long"), "line", "file_name")
-     .repartition("file_name")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", compression).partitionBy("file_name").parquet(archive_dir))
+    rows = lines.select(F.col("line_no").cast("long"), "line", "file_name")
+    with dynamic_overwrite(lines.sparkSession):
+        (rows.hint("rebalance", "file_name").write.mode("overwrite")
+         .option("compression", compression).partitionBy("file_name").parquet(archive_dir))
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
