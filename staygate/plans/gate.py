@@ -17,6 +17,8 @@ from staygate.functions import rules as R
 from staygate.functions.times import file_date
 from staygate.operators import quality
 from staygate.operators.conform import conform, loadable
+from staygate.plans.common import (BOOKING_BAD_SQL, FILE_DATE_SQL, PAYMENT_BAD_SQL, REVIEW_BAD_SQL,
+                                   unicode_lower_sql)
 from staygate.sources.tables import read_table
 
 FEED_TABLES = {"bookings": "booking_feed", "payments": "payment_feed", "reviews": "review_feed"}
@@ -191,3 +193,87 @@ def sample_per_stratum(rows: DataFrame, strata: list[str], k: int, seed: int | N
     w2 = Window.partitionBy(*strata).orderBy("_key")
     best = local.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= k)
     return best.drop("_key", "_salt", "_r")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_BAD = {"bookings": BOOKING_BAD_SQL, "payments": PAYMENT_BAD_SQL, "reviews": REVIEW_BAD_SQL}
+_REASONS = {
+    "bookings": [("required", "booking_id IS NULL OR listing_id IS NULL OR guest_id IS NULL OR "
+                  "booking_date IS NULL OR check_in_time IS NULL OR check_out_time IS NULL OR price IS NULL"),
+                 ("price", "price <= 0"), ("stay_order", "check_in_time > check_out_time")],
+    "payments": [("required", "payment_id IS NULL OR booking_id IS NULL OR amount IS NULL OR "
+                  "payment_method IS NULL"), ("amount", "amount <= 0")],
+    "reviews": [("required", "review_id IS NULL OR listing_id IS NULL"),
+                ("rating", "rating < 1 OR rating > 5")],
+}
+
+
+def _accepted_sql(feed: str) -> str:
+    return f"SELECT DISTINCT * FROM {FEED_TABLES[feed]} WHERE NOT {_BAD[feed]}"
+
+
+def _rejects_sql(feed: str) -> str:
+    reasons = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN '{name}' END"
+                        for name, cond in _REASONS[feed])
+    return f"SELECT *, concat_ws(',', {reasons}) AS reject_reasons FROM {FEED_TABLES[feed]} WHERE {_BAD[feed]}"
+
+
+ACCEPTED_BOOKINGS_SQL = _accepted_sql("bookings")
+ACCEPTED_PAYMENTS_SQL = _accepted_sql("payments")
+ACCEPTED_REVIEWS_SQL = _accepted_sql("reviews")
+REJECTED_BOOKINGS_SQL = _rejects_sql("bookings")
+REJECTED_PAYMENTS_SQL = _rejects_sql("payments")
+REJECTED_REVIEWS_SQL = _rejects_sql("reviews")
+
+ENRICHED_BOOKINGS_SQL = f"""
+SELECT booking_id, listing_id, guest_id, CAST(timezone('UTC', booking_date) AS DATE) AS booking_date,
+       check_in_time, check_out_time, no_of_guests, price,
+       (floor(epoch(check_out_time)) - floor(epoch(check_in_time))) / 3600 AS booking_duration,
+       CAST(weekofyear(timezone('UTC', booking_date)) AS INT) AS week_of_year,
+       CAST(dayofweek(timezone('UTC', booking_date)) + 1 AS INT) AS day_of_week,
+       price / nullif(CAST(no_of_guests AS DOUBLE), 0) AS price_per_guest,
+       dayofweek(timezone('UTC', booking_date)) IN (0, 6) AS is_weekend_booking,
+       feed_file, landed_at
+FROM ({ACCEPTED_BOOKINGS_SQL}) a"""
+
+NORMALIZED_PAYMENTS_SQL = f"""
+SELECT payment_id, booking_id, amount, lower(payment_method) AS payment_method, feed_file, landed_at
+FROM ({ACCEPTED_PAYMENTS_SQL}) a"""
+
+ENRICHED_REVIEWS_SQL = f"""
+SELECT review_id, listing_id, guest_id, coalesce(review_text, '') AS review_text,
+       coalesce(rating, 0.0) AS rating, {unicode_lower_sql("coalesce(review_text, '')")} AS review_text_lowercase,
+       feed_file, landed_at
+FROM ({ACCEPTED_REVIEWS_SQL}) a"""
+
+CONFORMED_BOOKINGS_SQL = f"""
+SELECT booking_id AS bookingId, listing_id AS listingId, guest_id AS guestId,
+       booking_date AS bookingDate, check_in_time AS checkInTime, check_out_time AS checkOutTime,
+       CAST(no_of_guests AS BIGINT) AS noOfGuests, price, feed_file,
+       CASE WHEN no_of_guests IS NULL THEN 'quarantine' ELSE 'fact' END AS target,
+       CASE WHEN no_of_guests IS NULL THEN 'not_null:noOfGuests' END AS reason
+FROM ({ACCEPTED_BOOKINGS_SQL}) a"""
+
+RULE_HITS_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, '{name}' AS rule, "
+    f"CAST(count(*) FILTER (WHERE coalesce({cond}, false)) AS BIGINT) AS hits FROM {FEED_TABLES[feed]}"
+    for feed, rules in _REASONS.items() for name, cond in rules)
+
+LOAD_COUNTS_SQL = " UNION ALL ".join(f"""
+SELECT '{feed}' AS feed, i.feed_file, i.n AS input_rows, i.bad AS rejected_rows,
+       coalesce(a.acc, 0) AS accepted_rows, i.n - i.bad - coalesce(a.acc, 0) AS duplicates_removed,
+       coalesce(a.div, 0) AS diverted_rows
+FROM (SELECT feed_file, count(*) AS n, count(*) FILTER (WHERE {_BAD[feed]}) AS bad
+      FROM {FEED_TABLES[feed]} GROUP BY feed_file) i
+LEFT JOIN (SELECT feed_file, count(*) AS acc,
+                  {"count(*) FILTER (WHERE no_of_guests IS NULL)" if feed == "bookings" else "0"} AS div
+           FROM ({_accepted_sql(feed)}) x GROUP BY feed_file) a USING (feed_file)"""
+    for feed in _REASONS)
+
+QUARANTINE_REASONS_SQL = " UNION ALL ".join(
+    [f"SELECT '{feed}' AS feed, {FILE_DATE_SQL.format('feed_file')} AS load_date, '{name}' AS reason, "
+     f"count(*) AS rows FROM {FEED_TABLES[feed]} WHERE coalesce({cond}, false) GROUP BY 1, 2, 3"
+     for feed, rules in _REASONS.items() for name, cond in rules]
+    + [f"SELECT 'bookings', {FILE_DATE_SQL.format('feed_file')}, 'not_null:noOfGuests', count(*) "
+       f"FROM ({ACCEPTED_BOOKINGS_SQL}) a WHERE no_of_guests IS NULL GROUP BY 1, 2, 3"])

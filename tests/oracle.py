@@ -1,0 +1,72 @@
+"""Comparing a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ["booking_feed", "payment_feed", "review_feed", "feed_lines", "listings", "guests",
+          "property_types", "cities", "countries", "calendar_days", "locations"]
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return ("", None)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan", None)
+        return ("f", round(v, 6) if abs(v) < 1e12 else v)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("t", v.isoformat())
+    if isinstance(v, dt.date):
+        return ("d", v.isoformat())
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, int):
+        return ("f", float(v))
+    try:
+        import numpy as np
+        if isinstance(v, np.generic):
+            return _norm(v.item())
+    except ImportError:
+        pass
+    return ("s", str(v))
+
+
+def rows_of_spark(df) -> list[tuple]:
+    cols = df.columns
+    return sorted(tuple(_norm(r[c]) for c in cols) for r in df.collect())
+
+
+def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
+    res = con.execute(sql)
+    names = [d[0] for d in res.description]
+    data = res.fetchall()
+    idx = [names.index(c) for c in columns]
+    return sorted(tuple(_norm(row[i]) for i in idx) for row in data)
+
+
+def assert_same(spark_df, con, sql: str) -> None:
+    got = rows_of_spark(spark_df)
+    want = rows_of_duck(con, sql, spark_df.columns)
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the statement"
+    for g, w in zip(got, want):
+        assert g == w, f"first difference:\n spark {g}\n  duck {w}"

@@ -1,0 +1,29 @@
+"""Gate reports against their reference statements."""
+
+import pytest
+
+from staygate.plans import gate
+from tests.oracle import assert_same, duck
+
+CASES = [
+    (gate.booking_accepted, gate.ACCEPTED_BOOKINGS_SQL),
+    (gate.payment_accepted, gate.ACCEPTED_PAYMENTS_SQL),
+    (gate.review_accepted, gate.ACCEPTED_REVIEWS_SQL),
+    (gate.booking_rejects, gate.REJECTED_BOOKINGS_SQL),
+    (gate.payment_rejects, gate.REJECTED_PAYMENTS_SQL),
+    (gate.review_rejects, gate.REJECTED_REVIEWS_SQL),
+    (gate.booking_enrichment, gate.ENRICHED_BOOKINGS_SQL),
+    (gate.payment_method_normalized, gate.NORMALIZED_PAYMENTS_SQL),
+    (gate.review_enrichment, gate.ENRICHED_REVIEWS_SQL),
+    (gate.booking_fact_conform, gate.CONFORMED_BOOKINGS_SQL),
+    (gate.rule_hit_counts, gate.RULE_HITS_SQL),
+    (gate.feed_load_counts, gate.LOAD_COUNTS_SQL),
+    (gate.quarantine_reasons_summary, gate.QUARANTINE_REASONS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["scale", "odd"])
+def test_matches_statement(spark, sf_dir, odd_dir, query, sql, which):
+    d = sf_dir if which == "scale" else odd_dir
+    assert_same(query(spark, d), duck(d), sql)
