@@ -329,3 +329,194 @@ def guest_trips(spark, tables_dir, gap_hours: int = 24):
     return (numbered.groupBy("guest_id", F.col("trip_no").cast("int").alias("trip_no"))
             .agg(F.min("check_in_time").alias("trip_start"), F.max("check_out_time").alias("trip_end"),
                  F.count(F.lit(1)).alias("stays"), F.count_distinct("listing_id").alias("listings")))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+from staygate.plans.common import CURRENT_BOOKINGS_SQL as _CUR, agreed_sql as _agreed
+
+_DAY = "CAST(timezone('UTC', {}) AS DATE)"
+_FIN = "CASE WHEN NOT isnan(price) THEN price END"
+_NIGHTS = f"date_diff('day', {_DAY.format('check_in_time')}, {_DAY.format('check_out_time')})"
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+_LA = lambda cols: _agreed("listings", "listingId", cols, "la")
+
+DAILY_REVENUE_SQL = _with(_CUR) + f"""
+SELECT {_DAY.format('booking_date')} AS booking_day, count(*) AS bookings, sum({_FIN}) AS revenue,
+       avg({_FIN}) AS avg_price, CAST(sum(no_of_guests) AS BIGINT) AS guests
+FROM cur GROUP BY 1"""
+
+CITY_ROLLUP_SQL = _with(_CUR, _LA(["countryId", "cityId", "propertyTypeId"])) + f"""
+SELECT CASE grouping(countryId, cityId, propertyTypeId) WHEN 0 THEN 'type' WHEN 1 THEN 'city'
+            WHEN 3 THEN 'country' ELSE 'all' END AS level,
+       countryId, cityId, propertyTypeId, count(*) AS bookings, sum({_FIN}) AS revenue
+FROM cur LEFT JOIN la ON la.listingId = cur.listing_id
+GROUP BY ROLLUP (countryId, cityId, propertyTypeId)"""
+
+TOP_LISTINGS_SQL = _with(_CUR, _LA(["cityId"])) + f"""
+SELECT cityId, CAST(rank AS INT) AS rank, listing_id, revenue, bookings FROM (
+  SELECT la.cityId, cur.listing_id, sum({_FIN}) AS revenue, count(*) AS bookings,
+         row_number() OVER (PARTITION BY la.cityId ORDER BY sum({_FIN}) DESC NULLS LAST,
+                            cur.listing_id) AS rank
+  FROM cur JOIN la ON la.listingId = cur.listing_id WHERE la.cityId IS NOT NULL
+  GROUP BY la.cityId, cur.listing_id) t
+WHERE rank <= 10"""
+
+HOST_PORTFOLIO_SQL = _with(_CUR, _LA(["hostId", "reviewRatingAverage"])) + f"""
+, per AS (SELECT listing_id, count(*) AS b, sum({_NIGHTS}) AS n, sum({_FIN}) AS r FROM cur GROUP BY 1)
+SELECT hostId, count(*) AS listings, CAST(coalesce(sum(b), 0) AS BIGINT) AS bookings,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS nights, coalesce(sum(r), 0.0) AS revenue,
+       avg(CASE WHEN NOT isnan(reviewRatingAverage) THEN reviewRatingAverage END) AS avg_stored_rating
+FROM la LEFT JOIN per ON per.listing_id = la.listingId WHERE hostId IS NOT NULL GROUP BY hostId"""
+
+WEEKEND_PRICE_SQL = _with(_CUR, _LA(["cityId"])) + f"""
+SELECT la.cityId, dayofweek({_DAY.format('booking_date')}) IN (0, 6) AS is_weekend,
+       count(*) AS bookings, avg({_FIN}) AS avg_price
+FROM cur JOIN la ON la.listingId = cur.listing_id WHERE la.cityId IS NOT NULL GROUP BY 1, 2"""
+
+_NIGHTLY = f"""nightly AS (
+  SELECT cur.booking_id, cur.listing_id, price / {_NIGHTS} AS nightly_price FROM cur
+  WHERE {_NIGHTS} >= 1 AND NOT isnan(price))"""
+
+MEDIAN_NIGHTLY_SQL = _with(_CUR, _LA(["propertyTypeId"]), _NIGHTLY) + """
+SELECT propertyTypeId, count(*) AS bookings, median(nightly_price) AS median_nightly
+FROM nightly JOIN la ON la.listingId = nightly.listing_id WHERE propertyTypeId IS NOT NULL GROUP BY 1"""
+
+PRICE_OUTLIERS_SQL = _with(_CUR, _LA(["cityId"]), _NIGHTLY) + """
+, n AS (SELECT nightly.*, cityId FROM nightly JOIN la ON la.listingId = nightly.listing_id
+        WHERE cityId IS NOT NULL)
+, m AS (SELECT cityId, median(nightly_price) AS city_median FROM n GROUP BY 1)
+SELECT booking_id, n.cityId, nightly_price, city_median FROM n JOIN m USING (cityId)
+WHERE nightly_price > 3 * city_median OR nightly_price < city_median / 3"""
+
+STAR_JOIN_SQL = _with(
+    _CUR, _LA(["hostId", "propertyTypeId", "cityId", "countryId"]),
+    _agreed("guests", "guestId", ["name", "country"], "ga"),
+    _agreed("property_types", "propertyTypeId", ["name"], "pt"),
+    _agreed("cities", "cityId", ["name"], "ci"),
+    _agreed("countries", "countryId", ["name"], "co")) + """
+SELECT booking_id, listing_id, guest_id, check_in_time, check_out_time, price, la.hostId AS host_id,
+       pt.name AS property_type, ci.name AS city, co.name AS country, ga.name AS guest_name,
+       gco.name AS guest_country
+FROM cur LEFT JOIN la ON la.listingId = cur.listing_id
+LEFT JOIN pt ON pt.propertyTypeId = la.propertyTypeId LEFT JOIN ci ON ci.cityId = la.cityId
+LEFT JOIN co ON co.countryId = la.countryId LEFT JOIN ga ON ga.guestId = cur.guest_id
+LEFT JOIN co AS gco ON gco.countryId = ga.country"""
+
+CROSS_BORDER_SQL = _with(_CUR, _LA(["countryId"]), _agreed("guests", "guestId", ["country"], "ga")) + f"""
+SELECT ga.country AS guest_country, la.countryId AS listing_country, count(*) AS bookings,
+       sum({_FIN}) AS revenue,
+       CASE WHEN ga.country IS NOT NULL AND la.countryId IS NOT NULL THEN ga.country = la.countryId END
+         AS domestic
+FROM cur LEFT JOIN la ON la.listingId = cur.listing_id LEFT JOIN ga ON ga.guestId = cur.guest_id
+GROUP BY 1, 2"""
+
+_NIGHT_ROWS = f"""nights AS (
+  SELECT listing_id, CAST(unnest(generate_series({_DAY.format('check_in_time')},
+         {_DAY.format('check_out_time')} - 1, INTERVAL 1 DAY)) AS DATE) AS night
+  FROM cur WHERE {_DAY.format('check_out_time')} > {_DAY.format('check_in_time')})"""
+
+LISTING_NIGHTS_SQL = _with(_CUR, _NIGHT_ROWS) + """
+SELECT listing_id, night, count(*) AS bookings FROM nights GROUP BY 1, 2"""
+
+OCCUPANCY_SQL = _with(_CUR, _NIGHT_ROWS) + """
+SELECT listing_id, strftime(night, '%Y-%m') AS month, count(DISTINCT night) AS booked_nights,
+       CAST(day(last_day(min(night))) AS INT) AS days_in_month,
+       count(DISTINCT night) / day(last_day(min(night))) AS occupancy
+FROM nights GROUP BY 1, 2"""
+
+ACTIVE_LISTINGS_SQL = _with(_CUR, _NIGHT_ROWS) + """
+, ln AS (SELECT DISTINCT listing_id, night FROM nights)
+, first AS (SELECT listing_id, strftime(min(night), '%Y-%m') AS month FROM ln GROUP BY 1)
+, act AS (SELECT strftime(night, '%Y-%m') AS month, count(DISTINCT listing_id) AS active_listings,
+               count(*) AS booked_nights FROM ln GROUP BY 1)
+SELECT act.month, active_listings, coalesce(n.new_listings, 0) AS new_listings, booked_nights
+FROM act LEFT JOIN (SELECT month, count(*) AS new_listings FROM first GROUP BY 1) n USING (month)"""
+
+OVERLAPS_SQL = _with(_CUR) + """
+, s AS (SELECT booking_id, listing_id, check_in_time, check_out_time FROM cur
+        WHERE check_in_time < check_out_time)
+SELECT a.booking_id, a.listing_id, count(*) AS overlaps, min(b.check_in_time) AS first_overlap
+FROM s a JOIN s b ON a.listing_id = b.listing_id AND a.booking_id <> b.booking_id
+  AND a.check_in_time < b.check_out_time AND b.check_in_time < a.check_out_time
+GROUP BY 1, 2"""
+
+_LEAD = f"date_diff('day', {_DAY.format('booking_date')}, {_DAY.format('check_in_time')})"
+LEAD_TIME_SQL = _with(_CUR) + f"""
+, b AS (SELECT CASE WHEN {_LEAD} < 0 THEN 'negative' WHEN {_LEAD} = 0 THEN '0'
+                    WHEN {_LEAD} <= 7 THEN '1-7' WHEN {_LEAD} <= 30 THEN '8-30'
+                    WHEN {_LEAD} <= 90 THEN '31-90' WHEN {_LEAD} <= 180 THEN '91-180'
+                    ELSE '181+' END AS bucket FROM cur)
+SELECT k.bucket, count(b.bucket) AS bookings, count(b.bucket) / (SELECT count(*) FROM cur) AS share
+FROM (VALUES ('negative'), ('0'), ('1-7'), ('8-30'), ('31-90'), ('91-180'), ('181+')) k(bucket)
+LEFT JOIN b ON b.bucket = k.bucket GROUP BY 1"""
+
+_HOURS = "(floor(epoch(check_out_time)) - floor(epoch(check_in_time))) / 3600"
+STAY_LENGTH_SQL = _with(_CUR, _LA(["propertyTypeId"])) + f"""
+SELECT propertyTypeId, count(*) AS bookings, avg({_HOURS}) AS avg_hours, max({_HOURS}) AS max_hours
+FROM cur LEFT JOIN la ON la.listingId = cur.listing_id GROUP BY 1"""
+
+ROLLING_7DAY_SQL = _with(_CUR, _LA(["cityId"])) + f"""
+, d AS (SELECT cityId, {_DAY.format('booking_date')} AS day, count(*) AS bookings
+        FROM cur JOIN la ON la.listingId = cur.listing_id WHERE cityId IS NOT NULL GROUP BY 1, 2)
+, span AS (SELECT cityId, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+           FROM d GROUP BY 1)
+SELECT span.cityId, span.day, coalesce(d.bookings, 0) AS bookings,
+       CAST(sum(coalesce(d.bookings, 0)) OVER (PARTITION BY span.cityId ORDER BY span.day
+            RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS bookings_7d
+FROM span LEFT JOIN d USING (cityId, day)"""
+
+SEASONALITY_SQL = _with(_CUR) + f"""
+, c AS (SELECT strftime({_DAY.format('check_in_time')}, '%Y-%m') AS month,
+               dayofweek({_DAY.format('check_in_time')}) AS wd FROM cur)
+SELECT month, count(*) FILTER (WHERE wd = 1) AS mon, count(*) FILTER (WHERE wd = 2) AS tue,
+       count(*) FILTER (WHERE wd = 3) AS wed, count(*) FILTER (WHERE wd = 4) AS thu,
+       count(*) FILTER (WHERE wd = 5) AS fri, count(*) FILTER (WHERE wd = 6) AS sat,
+       count(*) FILTER (WHERE wd = 0) AS sun, count(*) AS total
+FROM c GROUP BY 1"""
+
+LATE_BOOKINGS_SQL = f"""
+SELECT CAST(date_diff('day', {_DAY.format('booking_date')}, {_DAY.format('landed_at')}) AS INT) AS lag_days,
+       count(*) AS rows, count(DISTINCT feed_file) AS files
+FROM booking_feed WHERE booking_date IS NOT NULL GROUP BY 1"""
+
+LIFETIME_VALUE_SQL = _with(_CUR) + f"""
+SELECT guest_id, min(booking_date) AS first_booking, max(booking_date) AS last_booking,
+       count(*) AS bookings, coalesce(sum({_FIN}), 0.0) AS total_spent,
+       CAST(sum({_NIGHTS}) AS BIGINT) AS nights
+FROM cur GROUP BY 1"""
+
+REPEAT_GUESTS_SQL = _with(_CUR, _LA(["cityId"])) + """
+, g AS (SELECT cityId, guest_id, count(*) AS n FROM cur JOIN la ON la.listingId = cur.listing_id
+        WHERE cityId IS NOT NULL GROUP BY 1, 2)
+SELECT cityId, count(*) AS guests, count(*) FILTER (WHERE n >= 2) AS repeat_guests,
+       count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate
+FROM g GROUP BY 1"""
+
+COHORT_RETENTION_SQL = _with(_CUR, _agreed("guests", "guestId", ["joinedOn"], "ga")) + f"""
+, c AS (SELECT guestId, strftime(joinedOn, '%Y-%m') AS cohort,
+               year(joinedOn) * 12 + month(joinedOn) AS m0 FROM ga WHERE joinedOn IS NOT NULL)
+, size AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1)
+, act AS (SELECT DISTINCT guest_id, year({_DAY.format('booking_date')}) * 12
+                 + month({_DAY.format('booking_date')}) AS m FROM cur)
+SELECT c.cohort, CAST(act.m - c.m0 AS INT) AS "offset", size.cohort_size,
+       count(*) AS active_guests
+FROM act JOIN c ON c.guestId = act.guest_id JOIN size USING (cohort) GROUP BY 1, 2, 3"""
+
+GUEST_TRIPS_SQL = _with(_CUR) + """
+, p AS (SELECT guest_id, listing_id, check_in_time, check_out_time,
+               max(check_out_time) OVER (PARTITION BY guest_id ORDER BY check_in_time, booking_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_out,
+               booking_id FROM cur)
+, s AS (SELECT *, CASE WHEN prev_out IS NULL OR check_in_time > prev_out + INTERVAL 24 HOUR
+                       THEN 1 ELSE 0 END AS st FROM p)
+, t AS (SELECT *, sum(st) OVER (PARTITION BY guest_id ORDER BY check_in_time, booking_id
+                                ROWS UNBOUNDED PRECEDING) AS trip_no FROM s)
+SELECT guest_id, CAST(trip_no AS INT) AS trip_no, min(check_in_time) AS trip_start,
+       max(check_out_time) AS trip_end, count(*) AS stays, count(DISTINCT listing_id) AS listings
+FROM t GROUP BY 1, 2"""

@@ -150,3 +150,55 @@ def location_grid_density(spark, tables_dir):
     cells = valid.select(F.floor("latitude").cast("int").alias("lat_cell"),
                          F.floor("longitude").cast("int").alias("lon_cell"), "locationId").distinct()
     return cells.groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("locations"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+REFERENTIAL_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS relation, CAST(count(*) AS BIGINT) AS child_rows,
+       CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{ccol})) AS BIGINT)
+         AS orphan_rows,
+       CAST(count(DISTINCT c.{ccol}) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {parent} p
+         WHERE p.{pcol} = c.{ccol})) AS BIGINT) AS orphan_keys
+FROM {child} c WHERE c.{ccol} IS NOT NULL""" for name, child, ccol, parent, pcol in RELATIONS)
+
+CALENDAR_GAPS_SQL = f"""
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '{CALENDAR_FIRST}', DATE '{CALENDAR_LAST}',
+                                                INTERVAL 1 DAY)) AS DATE) AS date),
+inside AS (SELECT * FROM calendar_days WHERE date BETWEEN DATE '{CALENDAR_FIRST}' AND DATE '{CALENDAR_LAST}'),
+cnt AS (SELECT date, count(*) AS n FROM inside GROUP BY 1)
+SELECT days.date, CASE WHEN n IS NULL THEN 'missing' ELSE 'duplicate' END AS problem
+FROM days LEFT JOIN cnt USING (date) WHERE n IS NULL OR n > 1
+UNION ALL SELECT date, 'wrong_day' FROM inside WHERE dayOfWeek IS NULL OR dayOfWeek <> strftime(date, '%a')
+UNION ALL SELECT date, 'wrong_month' FROM inside WHERE month IS NULL OR month <> strftime(date, '%b')
+UNION ALL SELECT date, 'wrong_year' FROM inside WHERE year IS NULL OR year <> year(date)
+UNION ALL SELECT NULL, 'out_of_range' FROM calendar_days
+  WHERE date IS NULL OR date NOT BETWEEN DATE '{CALENDAR_FIRST}' AND DATE '{CALENDAR_LAST}'"""
+
+DIMENSION_QUALITY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM listings), g AS (SELECT DISTINCT * FROM guests)
+SELECT 'listings' AS dimension, 'null_id' AS "check", count(*) AS failures FROM l WHERE listingId IS NULL
+UNION ALL SELECT 'listings', 'conflicting_id', count(*) FROM
+  (SELECT listingId FROM l WHERE listingId IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'listings', 'unknown_property_type', count(*) FROM l WHERE propertyTypeId IS NOT NULL
+  AND propertyTypeId NOT IN (SELECT propertyTypeId FROM property_types WHERE propertyTypeId IS NOT NULL)
+UNION ALL SELECT 'listings', 'unknown_city', count(*) FROM l WHERE cityId IS NOT NULL
+  AND cityId NOT IN (SELECT cityId FROM cities WHERE cityId IS NOT NULL)
+UNION ALL SELECT 'listings', 'unknown_country', count(*) FROM l WHERE countryId IS NOT NULL
+  AND countryId NOT IN (SELECT countryId FROM countries WHERE countryId IS NOT NULL)
+UNION ALL SELECT 'listings', 'nonpositive_bedrooms', count(*) FROM l WHERE numberOfBedrooms <= 0
+UNION ALL SELECT 'listings', 'rating_out_of_range', count(*) FROM l
+  WHERE isnan(reviewRatingAverage) OR reviewRatingAverage < 1 OR reviewRatingAverage > 5
+UNION ALL SELECT 'guests', 'null_id', count(*) FROM g WHERE guestId IS NULL
+UNION ALL SELECT 'guests', 'conflicting_id', count(*) FROM
+  (SELECT guestId FROM g WHERE guestId IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'guests', 'bad_email', count(*) FROM g WHERE email IS NULL
+  OR NOT regexp_full_match(regexp_replace(email, '^\\s+|\\s+$', '', 'g'), '[^@\\s]+@[^@\\s]+')
+UNION ALL SELECT 'guests', 'unknown_country', count(*) FROM g WHERE country IS NOT NULL
+  AND country NOT IN (SELECT countryId FROM countries WHERE countryId IS NOT NULL)"""
+
+LOCATION_GRID_SQL = """
+SELECT CAST(floor(latitude) AS INT) AS lat_cell, CAST(floor(longitude) AS INT) AS lon_cell,
+       count(DISTINCT locationId) AS locations
+FROM locations WHERE locationId IS NOT NULL AND latitude BETWEEN -90 AND 90
+  AND longitude BETWEEN -180 AND 180 GROUP BY 1, 2"""

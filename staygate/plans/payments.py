@@ -64,3 +64,40 @@ def refunds_by_month(spark, tables_dir):
     return per.groupBy("month").agg(F.sum("n").cast("long").alias("refunds"),
                                     F.sum("r").alias("refunded"),
                                     F.count(F.lit(1)).alias("bookings"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+from staygate.plans.common import BOOKING_BAD_SQL, CURRENT_BOOKINGS_SQL, PAYMENT_BAD_SQL
+
+_MONTH = "strftime(timezone('UTC', landed_at), '%Y-%m')"
+
+RECONCILIATION_SQL = f"""WITH {CURRENT_BOOKINGS_SQL},
+p AS (SELECT payment_id, booking_id, amount FROM payment_feed
+      WHERE NOT {PAYMENT_BAD_SQL} AND NOT isnan(amount)
+      QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY amount DESC, booking_id DESC) = 1),
+paid AS (SELECT booking_id, count(*) AS payments, sum(amount) AS paid FROM p GROUP BY 1)
+SELECT cur.booking_id, price, coalesce(payments, 0) AS payments, coalesce(paid, 0.0) AS paid,
+       CASE WHEN isnan(price) THEN 'unknown' WHEN coalesce(payments, 0) = 0 THEN 'unpaid'
+            WHEN abs(paid - price) <= 0.01 * payments THEN 'paid'
+            WHEN paid < price THEN 'partial' ELSE 'overpaid' END AS status
+FROM cur LEFT JOIN paid USING (booking_id)"""
+
+ORPHAN_PAYMENTS_SQL = f"""
+SELECT DISTINCT * FROM payment_feed p WHERE NOT {PAYMENT_BAD_SQL}
+  AND NOT EXISTS (SELECT 1 FROM booking_feed b WHERE NOT {BOOKING_BAD_SQL.replace('booking_id', 'b.booking_id')}
+                  AND b.booking_id = p.booking_id)"""
+
+METHOD_SHARE_SQL = f"""
+WITH a AS (SELECT DISTINCT * FROM payment_feed WHERE NOT {PAYMENT_BAD_SQL} AND NOT isnan(amount)),
+m AS (SELECT {_MONTH} AS month,
+             lower(regexp_replace(payment_method, '^\\s+|\\s+$', '', 'g')) AS method,
+             count(*) AS payments, sum(amount) AS amount FROM a GROUP BY 1, 2)
+SELECT month, method, payments, amount, amount / sum(amount) OVER (PARTITION BY month) AS share FROM m"""
+
+REFUNDS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM payment_feed WHERE payment_id IS NOT NULL AND booking_id IS NOT NULL
+             AND amount IS NOT NULL AND payment_method IS NOT NULL AND amount < 0)
+SELECT {_MONTH} AS month, count(*) AS refunds, sum(-amount) AS refunded,
+       count(DISTINCT booking_id) AS bookings
+FROM r GROUP BY 1"""

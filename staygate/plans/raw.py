@@ -73,3 +73,64 @@ def missing_feed_days(spark, tables_dir):
         missing = days.join(files, ["source", "d"], "left_anti")
         parts.append(missing.select(F.lit(name).alias("feed"), "source", F.col("d").alias("missing_date")))
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+_INT = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS INTEGER) END"
+_DBL = ("CASE WHEN regexp_full_match({0}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        "OR {0} = 'NaN' THEN TRY_CAST({0} AS DOUBLE) END")
+_TS = ("CASE WHEN regexp_full_match({0}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+       "THEN timezone('UTC', TRY_CAST(TRY_CAST({0} AS DATE) AS TIMESTAMP)) "
+       "WHEN regexp_full_match({0}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+       "THEN timezone('UTC', TRY_CAST({0} AS TIMESTAMP)) "
+       "WHEN regexp_full_match({0}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:\\d{{2}})') "
+       "THEN TRY_CAST({0} AS TIMESTAMPTZ) END")
+
+
+def _f(i: int) -> str:
+    return f"nullif(f[{i}], '')"
+
+
+BOOKING_LINES_SQL = f"""
+WITH l AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM feed_lines
+           WHERE file_name LIKE '%/bookings-%' AND line_no > 1 AND line <> '')
+SELECT file_name, line_no, {_f(1)} AS booking_id, {_f(2)} AS listing_id, {_f(3)} AS guest_id,
+       {_TS.format(_f(4))} AS booking_date, {_TS.format(_f(5))} AS check_in_time,
+       {_TS.format(_f(6))} AS check_out_time, {_INT.format(_f(7))} AS no_of_guests,
+       {_DBL.format(_f(8))} AS price
+FROM l"""
+
+_UNQ = ("CASE WHEN regexp_full_match({0}, '\"([^\"]|\"\")*\"') "
+        "THEN replace(substr({0}, 2, length({0}) - 2), '\"\"', '\"') ELSE {0} END")
+
+PAYMENT_LINES_SQL = f"""
+WITH l AS (SELECT file_name, line_no, list_transform(string_split(line, ','), lambda x: {_UNQ.format('x')}) AS f
+           FROM feed_lines WHERE file_name LIKE '%/payments-%' AND line_no > 1 AND line <> '')
+SELECT file_name, line_no, {_f(1)} AS payment_id, {_f(2)} AS booking_id,
+       {_DBL.format(_f(3))} AS amount, {_f(4)} AS payment_method
+FROM l"""
+
+HEADER_CHECK_SQL = """
+WITH e(feed, expected) AS (VALUES
+  ('bookings', 'booking_id,listing_id,guest_id,booking_date,check_in_time,check_out_time,no_of_guests,price'),
+  ('payments', 'payment_id,booking_id,amount,payment_method'),
+  ('reviews', 'review_id,listing_id,guest_id,review_text,rating')),
+f AS (SELECT file_name, regexp_extract(file_name, '([A-Za-z_]+)-\\d{4}-\\d{2}-\\d{2}[^/]*$', 1) AS feed,
+             max(CASE WHEN line_no = 1 THEN line END) AS header,
+             count(*) FILTER (WHERE line_no > 1 AND line <> '') AS data_lines
+      FROM feed_lines GROUP BY 1)
+SELECT file_name, f.feed, header, expected, coalesce(header = expected, false) AS matches, data_lines
+FROM f LEFT JOIN e USING (feed)"""
+
+ARCHIVE_SQL = "SELECT file_name, line_no, line FROM feed_lines"
+
+MISSING_DAYS_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (WITH f AS (SELECT DISTINCT regexp_extract(feed_file, '([^/]+)/[^/]+$', 1) AS source,
+                   CAST(regexp_extract(feed_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})[^/]*$', 1) AS DATE) AS d
+                   FROM {table}),
+  s AS (SELECT source, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d
+        FROM f GROUP BY 1)
+  SELECT '{feed}' AS feed, source, d AS missing_date FROM s
+  WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.source = s.source AND f.d = s.d))"""
+    for feed, table in FEED_TABLES.items())

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan", None)
-        return ("f", round(v, 6) if abs(v) < 1e12 else v)
+        return ("f", v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -51,9 +51,25 @@ def _norm(v):
     return ("s", str(v))
 
 
+def _key(row: tuple) -> tuple:
+    return tuple((k, float(f"{v:.4g}")) if k == "f" else (k, v) for k, v in row)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    for (ka, va), (kb, vb) in zip(a, b):
+        if ka != kb:
+            return False
+        if ka == "f":
+            if not math.isclose(va, vb, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif va != vb:
+            return False
+    return True
+
+
 def rows_of_spark(df) -> list[tuple]:
     cols = df.columns
-    return sorted(tuple(_norm(r[c]) for c in cols) for r in df.collect())
+    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=_key)
 
 
 def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
@@ -61,7 +77,7 @@ def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
     names = [d[0] for d in res.description]
     data = res.fetchall()
     idx = [names.index(c) for c in columns]
-    return sorted(tuple(_norm(row[i]) for i in idx) for row in data)
+    return sorted((tuple(_norm(row[i]) for i in idx) for row in data), key=_key)
 
 
 def assert_same(spark_df, con, sql: str) -> None:
@@ -69,4 +85,4 @@ def assert_same(spark_df, con, sql: str) -> None:
     want = rows_of_duck(con, sql, spark_df.columns)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the statement"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n  duck {w}"
+        assert _close(g, w), f"first difference:\n spark {g}\n  duck {w}"
