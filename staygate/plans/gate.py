@@ -160,10 +160,8 @@ def stratified_reject_sample(spark, tables_dir, per_stratum: int = SAMPLE_PER_ST
     load date, for manual review.
 
     Each row gets an independent uniform random key; keeping the ``per_stratum`` smallest keys of a
-    stratum is a uniform sample without replacement.  The smallest keys are found with a grouped
-    ``max_by``-free top-k: a window over (stratum) ordered by the key would gather a whole stratum
-    in one task, so instead each task keeps its local top-k per stratum first (a window inside
-    map-side partitions keyed by a salt) and only those survivors are ranked per stratum.
+    stratum is a uniform sample without replacement.  Ranking a whole stratum by key would put it
+    in one task, so :func:`sample_per_stratum` ranks within salted buckets first.
     """
     parts = []
     for feed in FEEDS.values():
