@@ -11,38 +11,111 @@ from staygate.functions import rules as R
 from staygate.functions.times import utc_date
 from staygate.operators.current import agreed_attributes
 from staygate.plans.common import finite_price
-from staygate.sinks.current_table import CurrentTable
 from staygate.streaming.landed import landed_stream
 
-VERSION_ORDER = ["landed_at", "price", "no_of_guests"]
-
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-def current_bookings_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                            checkpoint_dir: str, available_now: bool = True,
-                            files_per_batch: int = 1) -> StreamingQuery:
-    """Keep a durable current-state table of bookings (latest landed version per booking id) up
-    to date as bookings files land."""
-    state = CurrentTable(spark, state_dir, "booking_id", VERSION_ORDER)
-    passing = ~R.any_fired([r for _, r in BOOKINGS.rules()])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        state.merge(batch.filter(passing).drop("feed_file"))
+# Version columns in the order that decides the current version (greatest wins), as in
+# staygate.operators.current.current_bookings: landed_at, price, guest count, then the rest.
+_VERSION_COLS = ["landed_at", "price", "no_of_guests", "listing_id", "guest_id", "booking_date",
+                 "check_in_time", "check_out_time", "feed_file"]
+_STATE_SCHEMA = ("landed_at long, price double, no_of_guests int, listing_id string, "
+                 "guest_id string, booking_date long, check_in_time long, check_out_time long, "
+                 "feed_file string")
+DELTA_SCHEMA = "booking_id string, listing_id string, n long, revenue double, priced long"
+
+
+def _version_key(v: tuple) -> tuple:
+    """Sort key of a version: NaN price greatest, NULL lowest, as Spark orders structs."""
+    landed, price, guests, *rest = v
+    pk = (1, 0.0) if price != price else (0, price)
+    return (landed, pk, (0, 0) if guests is None else (1, int(guests)),
+            tuple((0, "") if x is None else (1, x) for x in rest))
+
+
+_INTEGRAL = {0, 2, 5, 6, 7}   # positions of long/int state fields
+
+
+def _clean_version(v: tuple) -> tuple:
+    """Pandas hands nullable integers over as floats with NaN for NULL; restore exact ints."""
+    out = []
+    for i, x in enumerate(v):
+        if x is None or (i != 1 and isinstance(x, float) and x != x):
+            out.append(None)
+        elif i in _INTEGRAL:
+            out.append(int(x))
+        else:
+            out.append(x)
+    return tuple(out)
+
+
+def _contribution(v: tuple, sign: int) -> dict:
+    price = v[1]
+    finite = price == price
+    return {"listing_id": v[3], "n": sign, "revenue": sign * price if finite else 0.0,
+            "priced": sign if finite else 0}
+
+
+def _apply_versions(key, batches, state):
+    """Keep the current version of one booking in state; emit a retraction of the old version
+    and the new version's contribution whenever a newer version arrives."""
+    import pandas as pd
+
+    old = tuple(state.get) if state.exists else None
+    best = old
+    for pdf in batches:
+        for v in pdf[_VERSION_COLS].itertuples(index=False, name=None):
+            v = _clean_version(v)
+            if best is None or _version_key(v) > _version_key(best):
+                best = v
+    if best is None or best == old:
+        return
+    state.update(best)
+    rows = ([_contribution(old, -1)] if old is not None else []) + [_contribution(best, 1)]
+    out = pd.DataFrame(rows)
+    out.insert(0, "booking_id", key[0])
+    yield out[["booking_id", "listing_id", "n", "revenue", "priced"]]
+
+
+def revenue_deltas_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
+                          checkpoint_dir: str, available_now: bool = True,
+                          files_per_batch: int = 1) -> StreamingQuery:
+    """Per booking id, keep its current accepted version in the state store (durable in the
+    checkpoint) and append signed (listing, bookings, revenue) deltas when it changes.
+
+    Work per micro-batch is proportional to the batch, whatever the number of bookings held in
+    state; a correction moves a booking from its old listing to the new one, never counting it
+    twice.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    writer = (landed_stream(spark, BOOKINGS, landing_dir, files_per_batch).writeStream.foreachBatch(merge)
-              .option("checkpointLocation", checkpoint_dir))
+    passing = ~R.any_fired([r for _, r in BOOKINGS.rules()])
+    rows = landed_stream(spark, BOOKINGS, landing_dir, files_per_batch).filter(passing).select(
+        "booking_id", F.unix_micros("landed_at").alias("landed_at"), "price", "no_of_guests",
+        "listing_id", "guest_id", F.unix_micros("booking_date").alias("booking_date"),
+        F.unix_micros("check_in_time").alias("check_in_time"),
+        F.unix_micros("check_out_time").alias("check_out_time"), "feed_file")
+    deltas = rows.groupBy("booking_id").applyInPandasWithState(
+        _apply_versions, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    writer = (deltas.writeStream.format("parquet").option("path", sink_dir)
+              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     return _trigger(writer, available_now).start()
 
 
-def revenue_by_city(state: DataFrame, listings: DataFrame) -> DataFrame:
-    """Bookings and revenue (NaN prices left out of the sum) per agreed city of the listing."""
-    per = state.groupBy("listing_id").agg(F.count(F.lit(1)).alias("n"), F.sum(finite_price()).alias("r"))
+def revenue_by_city(deltas: DataFrame, listings: DataFrame) -> DataFrame:
+    """Current bookings and revenue (NaN prices left out of the sum) per agreed city of the
+    listing, from the signed deltas; deltas are summed per listing before the join."""
+    per = deltas.groupBy("listing_id").agg(F.sum("n").alias("n"), F.sum("revenue").alias("r"),
+                                           F.sum("priced").alias("p"))
     city = agreed_attributes(listings, "listingId", ["cityId"]).withColumnRenamed("listingId", "listing_id")
-    return (per.join(city, "listing_id", "left").groupBy("cityId")
-            .agg(F.sum("n").cast("long").alias("bookings"), F.sum("r").alias("revenue")))
+    out = (per.join(city, "listing_id", "left").groupBy("cityId")
+           .agg(F.sum("n").cast("long").alias("bookings"), F.sum("r").alias("r"),
+                F.sum("p").alias("p")))
+    return (out.filter(F.col("bookings") > 0)
+            .select("cityId", "bookings", F.when(F.col("p") > 0, F.col("r")).alias("revenue")))
 
 
 MATCH_WINDOW_DAYS = 60
