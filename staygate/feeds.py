@@ -3,7 +3,7 @@
 A :class:`Feed` carries everything the generic jobs need: the fixed CSV schema (fields bind by
 position), the named quality rules in their reporting order, the in-place clean-ups applied to
 accepted rows before loading, the enrichment that adds derived columns, and the mapping to the
-fact table's camelCase contract with its NOT NULL columns.
+fact table's camelCase shape with its NOT NULL columns.
 """
 
 from __future__ import annotations

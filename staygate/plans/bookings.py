@@ -332,7 +332,7 @@ def guest_trips(spark, tables_dir, gap_hours: int = 24):
                  F.count(F.lit(1)).alias("stays"), F.count_distinct("listing_id").alias("listings")))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- result statements (DuckDB SQL) ----------------------------------------------------------
 
 _DAY = "CAST(timezone('UTC', {}) AS DATE)"
 _FIN = "CASE WHEN NOT isnan(price) THEN price END"

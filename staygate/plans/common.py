@@ -40,7 +40,7 @@ def share(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
-# --- reference SQL fragments (DuckDB dialect) ---------------------------------------------------
+# --- SQL fragments for the result statements (DuckDB dialect) ------------------------------------
 # Statements of what the reports compute, over the tables registered as views under their names.
 # Timestamps are read as UTC instants; timezone('UTC', t) gives their UTC wall-clock time.
 

@@ -152,7 +152,7 @@ def location_grid_density(spark, tables_dir):
     return cells.groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("locations"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- result statements (DuckDB SQL) ----------------------------------------------------------
 
 REFERENTIAL_SQL = " UNION ALL ".join(f"""
 SELECT '{name}' AS relation, CAST(count(*) AS BIGINT) AS child_rows,

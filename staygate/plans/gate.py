@@ -193,7 +193,7 @@ def sample_per_stratum(rows: DataFrame, strata: list[str], k: int, seed: int | N
     return best.drop("_key", "_salt", "_r")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- result statements (DuckDB SQL) ----------------------------------------------------------
 
 _BAD = {"bookings": BOOKING_BAD_SQL, "payments": PAYMENT_BAD_SQL, "reviews": REVIEW_BAD_SQL}
 _REASONS = {

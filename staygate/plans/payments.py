@@ -67,7 +67,7 @@ def refunds_by_month(spark, tables_dir):
                                     F.count(F.lit(1)).alias("bookings"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- result statements (DuckDB SQL) ----------------------------------------------------------
 
 _MONTH = "strftime(timezone('UTC', landed_at), '%Y-%m')"
 

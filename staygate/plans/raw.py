@@ -75,7 +75,7 @@ def missing_feed_days(spark, tables_dir):
     return reduce(DataFrame.unionByName, parts)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- result statements (DuckDB SQL) ----------------------------------------------------------
 
 _INT = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS INTEGER) END"
 _DBL = ("CASE WHEN regexp_full_match({0}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "

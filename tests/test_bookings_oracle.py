@@ -1,4 +1,4 @@
-"""Booking reports against their reference statements."""
+"""Booking reports against SQL statements of their results."""
 
 import pytest
 

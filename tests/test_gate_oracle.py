@@ -1,4 +1,4 @@
-"""Gate reports against their reference statements."""
+"""Gate reports against SQL statements of their results."""
 
 import pytest
 
