@@ -124,6 +124,21 @@ def price_outliers_by_city(spark, tables_dir):
     return out.filter(far).select("booking_id", "cityId", "nightly_price", "city_median")
 
 
+def listing_price_index(spark, tables_dir):
+    """Per city and check-in month: the exact median nightly price, the city's median over all
+    months, and their ratio, a seasonal price index for pricing reviews."""
+    cur = _nightly(bookings_now(spark, tables_dir))
+    city = listing_attrs(spark, tables_dir, ["cityId"]).filter(F.col("cityId").isNotNull())
+    rows = (cur.select("listing_id", "nightly_price", utc_month("check_in_time").alias("month"))
+            .join(city, "listing_id"))
+    monthly = exact_median(rows, ["cityId", "month"], "nightly_price", out="median_nightly",
+                           count_col="bookings")
+    overall = exact_median(rows, ["cityId"], "nightly_price", out="city_median").drop("n")
+    return (monthly.join(overall, "cityId")
+            .select("cityId", "month", F.col("bookings").cast("long"), "median_nightly",
+                    "city_median", (F.col("median_nightly") / F.col("city_median")).alias("price_index")))
+
+
 # --- wide table and travel flows -------------------------------------------------------------
 
 def booking_star_join(spark, tables_dir):
@@ -519,3 +534,13 @@ GUEST_TRIPS_SQL = _with(_CUR) + """
 SELECT guest_id, CAST(trip_no AS INT) AS trip_no, min(check_in_time) AS trip_start,
        max(check_out_time) AS trip_end, count(*) AS stays, count(DISTINCT listing_id) AS listings
 FROM t GROUP BY 1, 2"""
+
+PRICE_INDEX_SQL = _with(_CUR, _LA(["cityId"]), _NIGHTLY) + """
+, n AS (SELECT nightly.*, cityId, strftime(timezone('UTC', c.check_in_time), '%Y-%m') AS month
+        FROM nightly JOIN la ON la.listingId = nightly.listing_id
+        JOIN cur c ON c.booking_id = nightly.booking_id WHERE cityId IS NOT NULL)
+, m AS (SELECT cityId, month, count(*) AS bookings, median(nightly_price) AS median_nightly
+        FROM n GROUP BY 1, 2)
+, o AS (SELECT cityId, median(nightly_price) AS city_median FROM n GROUP BY 1)
+SELECT m.cityId, month, bookings, median_nightly, city_median, median_nightly / city_median AS price_index
+FROM m JOIN o USING (cityId)"""

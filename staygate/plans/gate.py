@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staygate.feeds import BOOKINGS, FEEDS, PAYMENTS, REVIEWS, Feed
 from staygate.functions import rules as R
-from staygate.functions.times import file_date
+from staygate.functions.times import file_date, file_source
 from staygate.operators import quality
 from staygate.operators.conform import conform, loadable
 from staygate.plans.common import (BOOKING_BAD_SQL, FILE_DATE_SQL, PAYMENT_BAD_SQL, REVIEW_BAD_SQL,
@@ -151,6 +151,24 @@ def quarantine_reasons_summary(spark, tables_dir):
     return reduce(DataFrame.unionByName, parts)
 
 
+def feed_quality_trend(spark, tables_dir):
+    """Per feed, landing source and week (Monday) of the load date: landed files, input rows,
+    rejected rows and the rejected share, to see whether a source's quality drifts."""
+    parts = []
+    for feed in FEEDS.values():
+        df = landed(spark, tables_dir, feed)
+        day = file_date("feed_file")
+        monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+        bad = R.any_fired([r for _, r in feed.rules()])
+        per = df.groupBy(F.lit(feed.name).alias("feed"), file_source("feed_file").alias("source"),
+                         monday.alias("week_start")).agg(
+            F.count_distinct("feed_file").alias("files"), F.count(F.lit(1)).alias("input_rows"),
+            F.count(F.when(bad, 1)).alias("rejected_rows"))
+        parts.append(per)
+    out = reduce(DataFrame.unionByName, parts)
+    return out.withColumn("reject_share", F.col("rejected_rows") / F.col("input_rows"))
+
+
 SAMPLE_PER_STRATUM = 20
 
 
@@ -275,3 +293,11 @@ QUARANTINE_REASONS_SQL = " UNION ALL ".join(
      for feed, rules in _REASONS.items() for name, cond in rules]
     + [f"SELECT 'bookings', {FILE_DATE_SQL.format('feed_file')}, 'not_null:noOfGuests', count(*) "
        f"FROM ({ACCEPTED_BOOKINGS_SQL}) a WHERE no_of_guests IS NULL GROUP BY 1, 2, 3"])
+
+QUALITY_TREND_SQL = " UNION ALL ".join(f"""
+SELECT '{feed}' AS feed, regexp_extract(feed_file, '([^/]+)/[^/]+$', 1) AS source,
+       CAST(date_trunc('week', {FILE_DATE_SQL.format('feed_file')}) AS DATE) AS week_start,
+       count(DISTINCT feed_file) AS files, count(*) AS input_rows,
+       count(*) FILTER (WHERE {_BAD[feed]}) AS rejected_rows,
+       count(*) FILTER (WHERE {_BAD[feed]}) / count(*) AS reject_share
+FROM {FEED_TABLES[feed]} GROUP BY 1, 2, 3""" for feed in _REASONS)

@@ -28,6 +28,7 @@ CASES = [
     (b.repeat_guest_rate_by_city, b.REPEAT_GUESTS_SQL),
     (b.guest_cohort_retention, b.COHORT_RETENTION_SQL),
     (b.guest_trips, b.GUEST_TRIPS_SQL),
+    (b.listing_price_index, b.PRICE_INDEX_SQL),
 ]
 
 

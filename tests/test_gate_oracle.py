@@ -19,6 +19,7 @@ CASES = [
     (gate.rule_hit_counts, gate.RULE_HITS_SQL),
     (gate.feed_load_counts, gate.LOAD_COUNTS_SQL),
     (gate.quarantine_reasons_summary, gate.QUARANTINE_REASONS_SQL),
+    (gate.feed_quality_trend, gate.QUALITY_TREND_SQL),
 ]
 
 
