@@ -3,7 +3,7 @@
 import pytest
 
 from staygate.plans import bookings as b
-from tests.oracle import assert_same, duck
+from tests.statements import assert_same, duck
 
 CASES = [
     (b.daily_booking_revenue, b.DAILY_REVENUE_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staygate.plans import dimensions, models, raw, reviews, sketches
 from staygate.plans.gate import stratified_reject_sample
-from tests.oracle import assert_same, duck
+from tests.statements import assert_same, duck
 
 
 @pytest.fixture(params=["scale", "odd"])

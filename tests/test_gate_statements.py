@@ -3,7 +3,7 @@
 import pytest
 
 from staygate.plans import gate
-from tests.oracle import assert_same, duck
+from tests.statements import assert_same, duck
 
 CASES = [
     (gate.booking_accepted, gate.ACCEPTED_BOOKINGS_SQL),
