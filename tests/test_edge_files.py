@@ -81,6 +81,7 @@ def test_bookings_file(spark, warehouse):
             assert math.isnan(r.price_per_guest)
         else:
             assert r.price_per_guest == ppg
+    assert res.counts == {"input": 10, "rejected": 5, "loaded": 3, "diverted": 1}
     fact = warehouse.read_fact(BOOKINGS).collect()
     assert sorted(r.bookingId for r in fact) == ["b1", "b2", "b4"]
     assert {str(r.load_date) for r in fact} == {"2024-02-01"}

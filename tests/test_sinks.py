@@ -43,3 +43,22 @@ def test_current_table_merge_is_order_independent(spark):
         results.append(sorted((r.k, r.v, str(r.price), r.payload) for r in t.read().collect()))
     assert results[0] == results[1] == results[2]
     assert results[0] == [("k1", 2, "5.0", "y"), ("k2", 1, "nan", "z"), ("k3", 5, "1.0", None)]
+
+
+def test_raw_lines_numbered_across_file_splits(spark):
+    from staygate.sources.raw_lines import read_raw_lines
+    folder = tempfile.mkdtemp(prefix="run-raw-")
+    files = {}
+    for name, n in (("bookings-2025-01-01.csv", 3000), ("payments-2025-01-01.csv", 7)):
+        lines = ["header"] + [("" if i % 97 == 0 else f"row {i}, ü") for i in range(n)]
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        files[name] = lines
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many splits per file
+    try:
+        got = read_raw_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {(os.path.basename(f), i + 1, line) for f, ls in files.items() for i, line in enumerate(ls)}
+    assert {(os.path.basename(r.file_name), r.line_no, r.line) for r in got} == want
