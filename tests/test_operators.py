@@ -109,3 +109,11 @@ def test_connected_components_union_find(spark):
     got = connected_components(spark, spark.createDataFrame([(n,) for n in nodes], "id string"),
                                spark.createDataFrame(edges, "src string, dst string"))
     assert {r.id: r.component for r in got.collect()} == want
+
+
+def test_exact_median_with_heavy_ties(spark):
+    rows = [("g", 5.0)] * 3000 + [("g", float(i)) for i in range(1000)] + [("h", 1.0), ("h", 9.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "v").collect()}
+    assert got["g"] == (4000, statistics.median([v for g, v in rows if g == "g"]))
+    assert got["h"] == (2, 5.0)
