@@ -1,11 +1,11 @@
 """A current-state table keyed by an id: merging inserts new ids, replaces older versions with
 newer ones and ignores versions older than what is stored.
 
-The table is Parquet partitioned by a hash bucket of the key.  A merge reads only the buckets the
-incoming rows touch, keeps the greatest version per key over stored and incoming rows, cuts the
-lineage with a checkpoint (the result must not read the files it is about to replace) and
-overwrites exactly those buckets.  Because the greatest version wins, applying batches in any
-order, or applying one twice, ends in the same table.
+The table is Parquet partitioned by a hash bucket of the key.  A merge appends keys it has never
+seen as new files and rewrites only the buckets that hold keys it has seen, keeping the greatest
+version per key over stored and incoming rows; a checkpoint cuts the lineage so the rewrite never
+reads the files it replaces.  Because the greatest version wins, applying batches in any order, or
+applying one twice, ends in the same table.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ BUCKET = "_bucket"
 
 
 class CurrentTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], buckets: int = 256):
         self.spark, self.path, self.key, self.order, self.buckets = spark, path, key, order, buckets
 
     def _exists(self) -> bool:
@@ -32,13 +32,29 @@ class CurrentTable:
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
     def merge(self, incoming: DataFrame) -> None:
+        """Insert new keys and replace older versions of known keys.
+
+        New keys are appended as new files in their buckets.  Only buckets holding keys that are
+        already stored (corrections) are rewritten, with the greatest version per key over stored
+        and incoming rows; deciding which keys are known reads just the key column.
+        """
         ensure_checkpoint_dir(self.spark)
         rows = incoming.filter(F.col(self.key).isNotNull()).withColumn(
             BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)))
-        if self._exists():
-            touched = rows.select(BUCKET).distinct()
-            stored = self.spark.read.parquet(self.path).join(touched, BUCKET, "left_semi")
-            rows = stored.select(*rows.columns).unionByName(rows)
-        merged = latest_versions(rows, self.key, self.order).checkpoint()
-        with dynamic_overwrite(merged.sparkSession):
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        latest = latest_versions(rows, self.key, self.order)
+        if not self._exists():
+            latest.write.partitionBy(BUCKET).parquet(self.path)
+            return
+        stored = self.spark.read.parquet(self.path)
+        known = stored.select(self.key)
+        # Cut lineage: both the rewrite and the append below must not read the files replaced.
+        latest = latest.join(known.withColumn("_known", F.lit(True)), self.key, "left").checkpoint()
+        touched = latest.filter(F.col("_known").isNotNull()).select(BUCKET).distinct()
+        in_touched = latest.join(touched, BUCKET, "left_semi").drop("_known")
+        elsewhere = latest.join(touched, BUCKET, "left_anti").drop("_known")
+        rewritten = latest_versions(
+            stored.join(touched, BUCKET, "left_semi").select(*in_touched.columns).unionByName(in_touched),
+            self.key, self.order).checkpoint()
+        with dynamic_overwrite(rewritten.sparkSession):
+            rewritten.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        elsewhere.write.mode("append").partitionBy(BUCKET).parquet(self.path)
