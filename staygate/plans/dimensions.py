@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygate.feeds import BOOKINGS, PAYMENTS, REVIEWS
 from staygate.operators.current import collapse_versions
 from staygate.operators.graph import connected_components
 from staygate.sources.tables import read_table

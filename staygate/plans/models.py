@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer,
+from pyspark.ml.feature import (HashingTF, IDF, RegexTokenizer, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from staygate.feeds import REVIEWS

@@ -10,7 +10,6 @@ from staygate.feeds import BOOKINGS, PAYMENTS
 from staygate.functions import rules as R
 from staygate.functions.times import utc_date
 from staygate.operators.current import agreed_attributes
-from staygate.plans.common import finite_price
 from staygate.streaming.landed import landed_stream
 
 

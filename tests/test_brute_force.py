@@ -7,13 +7,12 @@ import io
 import math
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from staygate.plans import dimensions, models, raw, reviews, sketches
 from staygate.plans.gate import stratified_reject_sample
-from tests.statements import assert_same, duck
+from tests.statements import duck
 
 
 @pytest.fixture(params=["scale", "odd"])
