@@ -4,6 +4,7 @@ NaN, repeats)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -129,3 +130,28 @@ def test_failed_write_fails_the_run(spark, warehouse):
     path = _landed(BOOKINGS_CSV, "bookings")
     with pytest.raises(Exception):
         warehouse.load_file(BOOKINGS, path, "not-a-date")
+
+
+def test_quarantine_round_trips_free_text(spark, warehouse):
+    # Made-up review rows; every one breaks the rating rule, so all of them are quarantined.
+    texts = ['say "hi", then\nleave\r\nnow', "  padded  ", "", None, "Ünïcode ✓ 很好", 'a,"b"', "tab\there"]
+    rows = [(f"r{i}", "l1", None if i % 2 else "g1", t, 9.0, "landing/s1/reviews-2025-03-01.csv",
+             dt.datetime(2025, 3, 1, 4, 5, 6, 123456)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "review_id string, listing_id string, guest_id string, "
+                                     "review_text string, rating double, feed_file string, "
+                                     "landed_at timestamp")
+    warehouse.load(REVIEWS, df)
+    back = warehouse.read_quarantine(REVIEWS).collect()
+    assert sorted((r.review_id, r.guest_id, r.review_text, r.landed_at) for r in back) == \
+           sorted((r[0], r[2], r[3], r[6]) for r in rows)
+    assert {r.reject_reasons for r in back} == {"rating"}
+
+
+def test_rating_refresh_updates_the_dimension(spark):
+    from staygate.plans.reviews import refreshed_listings
+    listings = spark.createDataFrame(
+        [("l1", 4.0), ("l1", 4.0), ("l2", 3.0), (None, 1.0)], "listingId string, reviewRatingAverage double")
+    reviews = spark.createDataFrame([("l1", 5.0), ("l1", 2.0), ("l1", None), ("l9", 1.0)],
+                                    "listing_id string, rating double")
+    got = sorted((r.listingId or "", r.reviewRatingAverage) for r in refreshed_listings(listings, reviews).collect())
+    assert got == [("", 1.0), ("l1", 3.5), ("l1", 3.5), ("l2", 3.0)]
