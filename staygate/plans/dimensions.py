@@ -201,3 +201,17 @@ SELECT CAST(floor(latitude) AS INT) AS lat_cell, CAST(floor(longitude) AS INT) A
        count(DISTINCT locationId) AS locations
 FROM locations WHERE locationId IS NOT NULL AND latitude BETWEEN -90 AND 90
   AND longitude BETWEEN -180 AND 180 GROUP BY 1, 2"""
+
+GUEST_CLUSTERS_SQL = """
+WITH RECURSIVE g AS (SELECT * FROM guests WHERE guestId IS NOT NULL),
+keys AS (SELECT DISTINCT guestId, 'e:' || lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS k
+         FROM g WHERE email LIKE '%@%'
+         UNION SELECT DISTINCT guestId, 'n:' || name || '|' || CAST(joinedOn AS VARCHAR) FROM g
+         WHERE name IS NOT NULL AND joinedOn IS NOT NULL),
+hub AS (SELECT k, min(guestId) AS h FROM keys GROUP BY k),
+e AS (SELECT keys.guestId AS a, hub.h AS b FROM keys JOIN hub USING (k) WHERE keys.guestId <> hub.h),
+edges AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+cc(id, comp) AS (SELECT DISTINCT guestId, guestId FROM g
+                 UNION SELECT edges.b, cc.comp FROM cc JOIN edges ON edges.a = cc.id),
+best AS (SELECT id, min(comp) AS cluster_id FROM cc GROUP BY id)
+SELECT id AS guestId, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM best"""
