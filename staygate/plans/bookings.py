@@ -177,6 +177,19 @@ def cross_border_bookings(spark, tables_dir):
     return out.withColumn("domestic", domestic)
 
 
+def guest_country_mix_by_city(spark, tables_dir):
+    """Per city and guest country (NULL when unknown): current bookings and their share of the
+    city's bookings, to show where each city's guests come from."""
+    cur = bookings_now(spark, tables_dir)
+    per = cur.groupBy("listing_id", "guest_id").agg(F.count(F.lit(1)).alias("n"))
+    city = listing_attrs(spark, tables_dir, ["cityId"]).filter(F.col("cityId").isNotNull())
+    gc = guest_attrs(spark, tables_dir, ["country"]).withColumnRenamed("country", "guest_country")
+    mix = (per.join(city, "listing_id").join(gc, "guest_id", "left")
+           .groupBy("cityId", "guest_country").agg(F.sum("n").cast("long").alias("bookings")))
+    # One row per city and country: the city total is a window over a small aggregate.
+    return mix.withColumn("share", F.col("bookings") / F.sum("bookings").over(Window.partitionBy("cityId")))
+
+
 # --- nights and occupancy --------------------------------------------------------------------
 
 def listing_nights_booked(spark, tables_dir):
@@ -544,3 +557,9 @@ PRICE_INDEX_SQL = _with(_CUR, _LA(["cityId"]), _NIGHTLY) + """
 , o AS (SELECT cityId, median(nightly_price) AS city_median FROM n GROUP BY 1)
 SELECT m.cityId, month, bookings, median_nightly, city_median, median_nightly / city_median AS price_index
 FROM m JOIN o USING (cityId)"""
+
+COUNTRY_MIX_SQL = _with(_CUR, _LA(["cityId"]), _agreed("guests", "guestId", ["country"], "ga")) + """
+, m AS (SELECT la.cityId, ga.country AS guest_country, count(*) AS bookings
+        FROM cur JOIN la ON la.listingId = cur.listing_id LEFT JOIN ga ON ga.guestId = cur.guest_id
+        WHERE la.cityId IS NOT NULL GROUP BY 1, 2)
+SELECT cityId, guest_country, bookings, bookings / sum(bookings) OVER (PARTITION BY cityId) AS share FROM m"""

@@ -29,6 +29,7 @@ CASES = [
     (b.guest_cohort_retention, b.COHORT_RETENTION_SQL),
     (b.guest_trips, b.GUEST_TRIPS_SQL),
     (b.listing_price_index, b.PRICE_INDEX_SQL),
+    (b.guest_country_mix_by_city, b.COUNTRY_MIX_SQL),
 ]
 
 
