@@ -73,8 +73,10 @@ REVIEW_SCHEMA = _schema(
 
 def enrich_bookings(df: DataFrame) -> DataFrame:
     """Booking day as a date, stay hours, ISO week and weekday of booking, price per guest and
-    whether the booking was made on a weekend.  One projection, so it stays in one codegen stage."""
-    day = utc_date("booking_date")
+    whether the booking was made on a weekend.  One projection, so it stays in one codegen stage.
+    A ``booking_date`` that is already a date is kept as it is."""
+    is_ts = isinstance(df.schema["booking_date"].dataType, (T.TimestampType, T.TimestampNTZType))
+    day = utc_date("booking_date") if is_ts else F.col("booking_date")
     weekday = F.dayofweek(day)
     return df.withColumns({
         "booking_date": day,

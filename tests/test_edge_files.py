@@ -155,3 +155,20 @@ def test_rating_refresh_updates_the_dimension(spark):
                                     "listing_id string, rating double")
     got = sorted((r.listingId or "", r.reviewRatingAverage) for r in refreshed_listings(listings, reviews).collect())
     assert got == [("", 1.0), ("l1", 3.5), ("l1", 3.5), ("l2", 3.0)]
+
+
+def test_fact_format_is_the_callers_choice(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-warehouse-"), fact_format="orc")
+    wh.load_file(BOOKINGS, _landed(BOOKINGS_CSV, "bookings"), "2024-02-01")
+    assert wh.read_fact(BOOKINGS).count() == 3
+    files = [f for _, _, fs in os.walk(wh.root + "/facts") for f in fs if f.startswith("part-")]
+    assert files and all(".orc" in f for f in files)
+
+
+def test_enrichment_keeps_a_date_booking_day(spark):
+    df = spark.createDataFrame([("b1", dt.date(2024, 1, 6), dt.datetime(2024, 2, 1, 15),
+                                 dt.datetime(2024, 2, 2, 15), 2, 100.0)],
+                               "booking_id string, booking_date date, check_in_time timestamp, "
+                               "check_out_time timestamp, no_of_guests int, price double")
+    r = BOOKINGS.enrich(df).first()
+    assert (r.booking_date, r.day_of_week, r.is_weekend_booking) == (dt.date(2024, 1, 6), 7, True)
