@@ -35,25 +35,22 @@ def overlapping_stays(stays: DataFrame, key: str = "listing_id", ident: str = "b
     check-in among them).  Zero-length stays overlap nothing and are left out."""
     s = stays.select(key, ident, start, end).filter(F.col(start) < F.col(end))
 
-    # #{B : b_in < a_out}: check-ins (1) and queries at a_out (0); queries sort first at ties.
-    ins = s.select(key, F.col(ident).alias("_q"), F.col(start).alias("_t"), F.lit(1).alias("_typ"),
-                   F.lit(None).cast("string").alias("_qid"))
-    q_out = s.select(key, F.col(ident).alias("_q"), F.col(end).alias("_t"), F.lit(0).alias("_typ"),
-                     F.col(ident).alias("_qid"))
-    started = blocked_scan(ins.unionByName(q_out), [key], _day("_t"), ["_t", "_typ"],
-                           {"_c": ("sum", F.col("_typ"))})
-    started = started.filter(F.col("_qid").isNotNull()).select(key, F.col("_qid").alias(ident),
-                                                               F.col("_c").alias("_started"))
-
-    # #{B : b_out <= a_in}: check-outs (1) and queries at a_in (0); check-outs sort first at ties.
-    outs = s.select(key, F.col(end).alias("_t"), F.lit(0).alias("_typ"), F.lit(1).alias("_v"),
-                    F.lit(None).cast("string").alias("_qid"))
-    q_in = s.select(key, F.col(start).alias("_t"), F.lit(1).alias("_typ"), F.lit(0).alias("_v"),
-                    F.col(ident).alias("_qid"))
-    ended = blocked_scan(outs.unionByName(q_in), [key], _day("_t"), ["_t", "_typ"],
-                         {"_c": ("sum", F.col("_v"))})
-    ended = ended.filter(F.col("_qid").isNotNull()).select(key, F.col("_qid").alias(ident),
-                                                           F.col("_c").alias("_ended"))
+    # Both counts in one sweep.  At equal times events sort as: check-out (0), query at a_in (1),
+    # query at a_out (2), check-in (3).  A query at a_out then counts only check-ins strictly
+    # before it, and a query at a_in counts check-outs at or before it.
+    def ev(t, typ, is_in, is_out, qid):
+        return s.select(key, F.col(t).alias("_t"), F.lit(typ).alias("_typ"),
+                        F.lit(is_in).alias("_in"), F.lit(is_out).alias("_out"),
+                        (F.col(ident) if qid else F.lit(None).cast("string")).alias("_qid"))
+    events = (ev(end, 0, 0, 1, False).unionByName(ev(start, 1, 0, 0, True))
+              .unionByName(ev(end, 2, 0, 0, True)).unionByName(ev(start, 3, 1, 0, False)))
+    swept = blocked_scan(events, [key], _day("_t"), ["_t", "_typ"],
+                         {"_ins": ("sum", F.col("_in")), "_outs": ("sum", F.col("_out"))})
+    queries = swept.filter(F.col("_qid").isNotNull())
+    started = queries.filter(F.col("_typ") == 2).select(key, F.col("_qid").alias(ident),
+                                                        F.col("_ins").alias("_started"))
+    ended = queries.filter(F.col("_typ") == 1).select(key, F.col("_qid").alias(ident),
+                                                      F.col("_outs").alias("_ended"))
 
     counts = (started.join(ended, on=[key, ident])
               .withColumn("overlaps", (F.col("_started") - F.col("_ended") - 1).cast("long"))
