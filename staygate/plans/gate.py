@@ -169,6 +169,18 @@ def feed_quality_trend(spark, tables_dir):
     return out.withColumn("reject_share", F.col("rejected_rows") / F.col("input_rows"))
 
 
+def reject_reason_trend(spark, tables_dir):
+    """Per feed, broken rule and week (Monday) of the load date: quarantined rows, counted as in
+    the quarantine summary, to tell which rule drives a change in a feed's reject share."""
+    parts = []
+    for f in FEEDS.values():
+        rows = _reason_rows(landed(spark, tables_dir, f), f)
+        monday = F.date_sub("load_date", F.pmod(F.dayofweek("load_date") + 5, F.lit(7)))
+        parts.append(rows.groupBy(F.lit(f.name).alias("feed"), "reason", monday.alias("week_start"))
+                     .agg(F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 SAMPLE_PER_STRATUM = 20
 
 
@@ -301,3 +313,7 @@ SELECT '{feed}' AS feed, regexp_extract(feed_file, '([^/]+)/[^/]+$', 1) AS sourc
        count(*) FILTER (WHERE {_BAD[feed]}) AS rejected_rows,
        count(*) FILTER (WHERE {_BAD[feed]}) / count(*) AS reject_share
 FROM {FEED_TABLES[feed]} GROUP BY 1, 2, 3""" for feed in _REASONS)
+
+REASON_TREND_SQL = f"""
+SELECT feed, reason, CAST(date_trunc('week', load_date) AS DATE) AS week_start, CAST(sum(rows) AS BIGINT) AS rows
+FROM ({QUARANTINE_REASONS_SQL}) q GROUP BY 1, 2, 3"""

@@ -20,6 +20,7 @@ CASES = [
     (gate.feed_load_counts, gate.LOAD_COUNTS_SQL),
     (gate.quarantine_reasons_summary, gate.QUARANTINE_REASONS_SQL),
     (gate.feed_quality_trend, gate.QUALITY_TREND_SQL),
+    (gate.reject_reason_trend, gate.REASON_TREND_SQL),
 ]
 
 
