@@ -33,3 +33,16 @@ def test_command_line_report(spark, sf_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="run-cli-"), "report")
     assert main(["report", "daily_booking_revenue", sf_dir, out]) == 0
     assert spark.read.parquet(out).count() == bookings.daily_booking_revenue(spark, sf_dir).count()
+
+
+def test_command_line_load(spark, capsys):
+    from tests.test_edge_files import BOOKINGS_CSV, _landed
+    from staygate.feeds import BOOKINGS
+    from staygate.sinks.warehouse import Warehouse
+    root = tempfile.mkdtemp(prefix="run-cli-wh-")
+    path = _landed(BOOKINGS_CSV, "bookings")
+    assert main(["load", "bookings", path, "--load-date", "2024-02-01", "--warehouse", root]) == 0
+    assert "'loaded': 3" in capsys.readouterr().out
+    assert main(["load", "bookings", path, "--load-date", "2024-02-01", "--warehouse", root,
+                 "--mode", "replace"]) == 0
+    assert Warehouse(spark, root).read_fact(BOOKINGS).count() == 3
