@@ -1,10 +1,11 @@
-"""Connected components of an undirected graph by iterated minimum-label propagation.
+"""Connected components of an undirected graph by alternating large-star and small-star steps.
 
-Every node starts with its own id as label; each round a node takes the least label among itself
-and its neighbours.  Labels only decrease, so the loop stops when a round changes nothing, and
-each component ends labelled by its least id.  Rounds are DataFrame joins and grouped minimums
-(combined map-side, so a hub node with many neighbours costs one partial minimum per task); the
-label table is checkpointed each round so lineage stays short.
+Each round rewires every edge towards the least node seen so far, first from the larger
+neighbours and then from the smaller ones, until each component is a star around its least node.
+Rounds grow with the logarithm of the longest chain, not with its length, so there is no round
+limit.  A round is two grouped minimums (combined map-side) and two joins; a hub's edges are never
+gathered in one row, and adaptive execution splits its partition.  The edge table is checkpointed
+each round, so lineage stays short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -14,29 +15,50 @@ from pyspark.sql import functions as F
 
 from staygate.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
 
-
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` (id) and ``edges`` (src, dst) -> (id, component) with component the least id of
-    the node's component.  Edge endpoints missing from ``nodes`` are ignored."""
-    ensure_checkpoint_dir(spark)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
+    the node's component.  Edges with an endpoint missing from ``nodes`` or null are ignored."""
     ids = nodes.select("id").distinct()
-    both = (both.join(ids.withColumnRenamed("id", "src"), "src")
-            .join(ids.withColumnRenamed("id", "dst"), "dst")).checkpoint()
-    labels = ids.select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src") \
-            .select(F.col("dst").alias("id"), "component")
-        new = (labels.unionByName(offers).groupBy("id").agg(F.min("component").alias("component"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "id") \
-            .filter(F.col("component") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    known = (edges.select("src", "dst")
+             .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    stars = component_stars(spark, known)
+    return (ids.join(stars, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
+
+
+def component_stars(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``edges`` (src, dst) -> (id, component) for every node that is not the least of its
+    component; component is that least node.  Loops and null endpoints are ignored."""
+    ensure_checkpoint_dir(spark)
+    links = (edges.filter(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    before = None
+    while (state := _state(links)) != before:
+        before = state
+        links = _small_star(_large_star(links)).checkpoint()
+    return links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point every larger neighbour of a node at the least node of its neighbourhood."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_least"))
+    return (both.filter(F.col("dst") > F.col("src")).join(least, "src")
+            .select(F.col("dst").alias("src"), F.least("src", "_least").alias("dst")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point a node and its smaller neighbours at the least of them."""
+    least = links.groupBy("src").agg(F.min("dst").alias("_least"))
+    moved = (links.join(least, "src").filter(F.col("dst") != F.col("_least"))
+             .select(F.col("dst").alias("src"), F.col("_least").alias("dst")))
+    return moved.unionByName(least.withColumnRenamed("_least", "dst")).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    """A fingerprint of the edge set: equal before and after a round only when nothing moved."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
+                           F.sum(F.hash("src", "dst").cast("long"))).first())
