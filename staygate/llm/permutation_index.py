@@ -44,11 +44,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     axes = np.array([r[0] for r in drawn], np.float64)
     shards = max(1, math.ceil(base.count() / SHARD_ROWS))
     blocks = max(1, math.ceil(asked.count() / QUERY_ROWS))
-    shard = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(shards))
-    block = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(blocks))
+    shard = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(shards)).cast("int")
+    block = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(blocks)).cast("int")
     left = base.select(shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "id", "vector")
-    right = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).cast("long").alias("shard"),
-                         block.cast("int").alias("block"), "id", "vector")
+    right = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
+                         block.alias("block"), "id", "vector")
 
     def search(data: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if data.empty or wanted.empty:

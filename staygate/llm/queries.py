@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygate.llm.decontaminate import find_benchmark
+from staygate.llm.language_id import held_out, learn_languages, predict_language
 from staygate.llm.line_dedup import drop_common_lines
+from staygate.llm.line_quality import learn_quality, score_quality
+from staygate.llm.main_text import extract_main_text
+from staygate.llm.permutation_index import nearest
+from staygate.llm.sampled_pieces import sample_pieces
 from staygate.llm.simhash import near_duplicates
 from staygate.llm.token_counts import count_tokens
 from staygate.llm.warc_zip import mark_revisits, read_archives, write_archives
@@ -20,6 +25,7 @@ from staygate.session import new_work_dir
 from staygate.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
+GOOD_QUALITY = 0.3
 ARCHIVE_DATE = "2025-01-01T00:00:00Z"
 
 
@@ -62,3 +68,43 @@ def document_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many common lines each document loses, and a digest of the text that stays."""
     kept = drop_common_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from the labelled documents that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = learn_languages(docs.filter(~held_out()))
+    return predict_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each page, without the site around it."""
+    pages = extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learned from the labels of documents that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    field = learn_quality(docs.filter(~held_out()).join(labels, "doc_id"))
+    return score_quality(docs, field).select("doc_id", held_out().alias("held_out"), "score",
+                                             (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two different sampled segmentations of each document, best first, for subword regularisation."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    sampled = sample_pieces(docs, model_path(), k=2)
+    lossless = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "\u2581", " ")
+    return (sampled.select("doc_id", lossless.alias("lossless"), F.posexplode("segmentations"))
+            .select("doc_id", (F.col("pos") + 1).alias("sample"), F.size("col.pieces").alias("n_pieces"),
+                    "col.pieces", "col.log_prob", "col.log_inclusion", "lossless"))
