@@ -2,7 +2,7 @@
 
 Commands:
 
-* ``load FEED PATH --load-date D --warehouse DIR [--mode append|replace]``: validate, quarantine
+* ``load FEED PATH --load-date D --warehouse DIR [--mode append|replace|replace_file]``: validate, quarantine
   and load one landed file (or folder) for an explicit load date.
 * ``ingest FEED LANDING_DIR --warehouse DIR --checkpoint DIR``: load every newly landed
   ``<feed>-*.csv`` file once, then stop (run it on a schedule, or with ``--continuous``).
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("path")
     p.add_argument("--load-date", required=True)
     p.add_argument("--warehouse", required=True)
-    p.add_argument("--mode", choices=["append", "replace"], default="append")
+    p.add_argument("--mode", choices=["append", "replace", "replace_file"], default="append")
     p = sub.add_parser("ingest")
     p.add_argument("feed", choices=sorted(FEEDS))
     p.add_argument("landing_dir")
