@@ -10,7 +10,7 @@ from staygate.feeds import BOOKINGS, PAYMENTS
 from staygate.functions import rules as R
 from staygate.functions.times import utc_date
 from staygate.operators.current import agreed_attributes
-from staygate.streaming.landed import landed_stream
+from staygate.streaming.landed import landed_stream, read_batches, write_batches
 
 
 def _trigger(writer, available_now: bool):
@@ -118,65 +118,61 @@ def revenue_by_city(deltas: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 MATCH_WINDOW_DAYS = 60
+BACKFILL = "400 days"
 
 
 def payment_booking_matches(spark: SparkSession, booking_landing: str, payment_landing: str,
                             sink_dir: str, checkpoint_dir: str, window_days: int = MATCH_WINDOW_DAYS,
-                            available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                            available_now: bool = True, files_per_batch: int = 1,
+                            backfill: str = BACKFILL) -> StreamingQuery:
     """Stream-stream join of accepted payments and accepted bookings with the same booking id whose
-    files landed at most ``window_days`` apart.
+    files landed at most ``window_days`` apart; read the pairs with ``read_batches``.
 
-    Both sides are watermarked on ``landed_at``; the time bound in the join condition lets Spark
-    drop a side's rows once no row of the other side can match them, so state stays bounded.
+    Rows are kept in state until no file dated up to ``backfill`` before the newest can match them.
+    All pairs of two files arise in one micro-batch, where exact repeats of either row are removed.
     """
-    def accepted(feed, landing):
-        rows = landed_stream(spark, feed, landing, files_per_batch).withWatermark("landed_at", "1 day")
-        return rows.filter(~R.any_fired([r for _, r in feed.rules()])).dropDuplicates(rows.columns)
-
-    b = accepted(BOOKINGS, booking_landing).select(
-        F.col("booking_id").alias("b_id"), "price", F.col("landed_at").alias("b_landed"))
-    p = accepted(PAYMENTS, payment_landing).select(
-        "payment_id", "booking_id", "amount", F.col("landed_at").alias("p_landed"))
-    cond = ((F.col("booking_id") == F.col("b_id"))
-            & (F.col("p_landed") >= F.col("b_landed") - F.expr(f"INTERVAL {window_days} DAYS"))
-            & (F.col("p_landed") <= F.col("b_landed") + F.expr(f"INTERVAL {window_days} DAYS")))
-    pairs = p.join(b, cond, "inner").select(
-        "payment_id", "booking_id", "amount", "price",
-        F.datediff(utc_date("p_landed"), utc_date("b_landed")).alias("lag_days"))
-    writer = (pairs.writeStream.format("parquet").option("path", sink_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    return _trigger(writer, available_now).start()
+    def accepted(feed, landing, side):
+        rows = landed_stream(spark, feed, landing, files_per_batch).withWatermark("landed_at", backfill)
+        return rows.filter(~R.any_fired([r for _, r in feed.rules()])).select(
+            F.struct("*").alias(side), F.col("booking_id").alias(f"{side}_id"), F.col("landed_at").alias(f"{side}_landed"))
+
+    def pairs(batch: DataFrame) -> DataFrame:
+        return batch.select("payment", "booking").distinct().select(
+            "payment.payment_id", "payment.booking_id", "payment.amount", "booking.price",
+            F.datediff(utc_date("payment.landed_at"), utc_date("booking.landed_at")).alias("lag_days"))
+
+    window = F.expr(f"INTERVAL {window_days} DAYS")
+    joined = accepted(PAYMENTS, payment_landing, "payment").join(
+        accepted(BOOKINGS, booking_landing, "booking"),
+        (F.col("payment_id") == F.col("booking_id"))
+        & (F.col("payment_landed") >= F.col("booking_landed") - window)
+        & (F.col("payment_landed") <= F.col("booking_landed") + window))
+    return write_batches(joined, pairs, sink_dir, checkpoint_dir, available_now)
 
 
-LATENESS = "30 days"
+LATENESS_DAYS = 30
 
 
 def bookings_per_day(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                     lateness: str = LATENESS, available_now: bool = True,
+                     lateness_days: int = LATENESS_DAYS, available_now: bool = True,
                      files_per_batch: int = 1) -> StreamingQuery:
-    """Count accepted booking rows per UTC booking day as files land; rows whose booking day is
-    older than the watermark (latest booking time seen minus ``lateness``) are dropped.
+    """Count accepted booking rows per UTC booking day as files land, without rows whose file landed
+    more than ``lateness_days`` after the booking was made.
 
-    Each micro-batch writes the days it updated into its own folder (overwritten if the batch is
-    re-run); the count of a day is its value in the latest batch.
+    Lateness is a matter of each row and its file, so neither a booking dated in the future nor the
+    order of files changes what is counted.  Batches hold partial counts; see ``read_day_counts``.
     """
-    rows = landed_stream(spark, BOOKINGS, landing_dir, files_per_batch).filter(~R.any_fired([r for _, r in BOOKINGS.rules()]))
-    counts = (rows.withWatermark("booking_date", lateness)
-              .groupBy(F.window("booking_date", "1 day").alias("w"))
-              .agg(F.count(F.lit(1)).alias("bookings")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(utc_date(F.col("w.start")).alias("booking_day"), "bookings",
-                      F.lit(batch_id).alias("batch"))
-         .write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}"))
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, available_now).start()
+    in_time = F.col("booking_date") >= F.col("landed_at") - F.expr(f"INTERVAL {lateness_days} DAYS")
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return (batch.distinct().groupBy(utc_date("booking_date").alias("booking_day"))
+                .agg(F.count(F.lit(1)).alias("bookings")))
+
+    accepted = landed_stream(spark, BOOKINGS, landing_dir, files_per_batch).filter(
+        ~R.any_fired([r for _, r in BOOKINGS.rules()]) & in_time)
+    return write_batches(accepted, counts, sink_dir, checkpoint_dir, available_now)
 
 
 def read_day_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The latest count of every booking day written by :func:`bookings_per_day`."""
-    rows = spark.read.parquet(sink_dir)
-    latest = rows.groupBy("booking_day").agg(F.max(F.struct("batch", "bookings")).alias("_v"))
-    return latest.select("booking_day", F.col("_v.bookings").alias("bookings"))
+    """The count of every booking day over all batches of :func:`bookings_per_day`."""
+    return read_batches(spark, sink_dir).groupBy("booking_day").agg(F.sum("bookings").alias("bookings"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staygate.feeds import REVIEWS
 from staygate.functions import rules as R
 from staygate.functions.text import tokens
-from staygate.streaming.landed import landed_stream
+from staygate.streaming.landed import landed_stream, write_batches
 
 # Words that flag a safety or cleanliness problem, matched against whole lower-cased tokens.
 ALERT_KEYWORDS = ["dirty", "broken", "rude", "smelly", "unsafe", "noisy", "cold"]
@@ -18,19 +18,14 @@ ALERT_KEYWORDS = ["dirty", "broken", "rude", "smelly", "unsafe", "noisy", "cold"
 def keyword_alerts(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
                    keywords: list[str] = ALERT_KEYWORDS, available_now: bool = True,
                    files_per_batch: int = 1) -> StreamingQuery:
-    """Append (review_id, listing_id, keyword, landed_at) for every accepted review row and alert
-    keyword among its tokens.
-
-    Exact repeats share their file's ``landed_at``, so de-duplication keyed on the whole row with a
-    watermark on ``landed_at`` keeps its state bounded.  The Parquet file sink commits each batch
-    once, so a restart never repeats rows.
-    """
-    rows = landed_stream(spark, REVIEWS, landing_dir, files_per_batch).withWatermark("landed_at", "1 day")
-    accepted = rows.filter(~R.any_fired([r for _, r in REVIEWS.rules()])).dropDuplicates(rows.columns)
+    """Write (review_id, listing_id, keyword, landed_at) for every accepted review row and alert
+    keyword among its tokens, however old the file; read them with ``read_batches``."""
     words = F.array_intersect(F.array_distinct(tokens("review_text")),
                               F.array(*[F.lit(k) for k in keywords]))
-    alerts = accepted.select("review_id", "listing_id", F.explode(words).alias("keyword"), "landed_at")
-    writer = (alerts.writeStream.format("parquet").option("path", sink_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        return batch.distinct().select("review_id", "listing_id", F.explode(words).alias("keyword"), "landed_at")
+
+    accepted = landed_stream(spark, REVIEWS, landing_dir, files_per_batch).filter(
+        ~R.any_fired([r for _, r in REVIEWS.rules()]))
+    return write_batches(accepted, alerts, sink_dir, checkpoint_dir, available_now)
