@@ -24,11 +24,18 @@ def latest_versions(df: DataFrame, key: str, order: list[str]) -> DataFrame:
               .select(*df.columns))
 
 
-def current_bookings(booking_feed: DataFrame) -> DataFrame:
+VERSION_ORDER = ["landed_at", "price", "no_of_guests"]
+
+
+def current_bookings(booking_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Accepted bookings, one per booking_id: latest landed_at, then greatest price, then greatest
-    guest count.  Corrections landed later replace earlier versions."""
-    return latest_versions(passing(booking_feed, BOOKINGS), "booking_id",
-                           ["landed_at", "price", "no_of_guests"])
+    guest count.  Corrections landed later replace earlier versions.
+
+    A report that names the further ``columns`` it needs does not shuffle the others."""
+    rows = passing(booking_feed, BOOKINGS)
+    if columns is not None:
+        rows = rows.select("booking_id", *VERSION_ORDER, *[c for c in columns if c not in VERSION_ORDER])
+    return latest_versions(rows, "booking_id", VERSION_ORDER)
 
 
 def agreed(column: str):

@@ -30,7 +30,7 @@ def _per_listing(cur: DataFrame, extra_keys: list = (), **aggs) -> DataFrame:
 
 def daily_booking_revenue(spark, tables_dir):
     """Bookings, revenue, mean price and guests per UTC day the bookings were made."""
-    cur = bookings_now(spark, tables_dir)
+    cur = bookings_now(spark, tables_dir, ["booking_date"])
     return (cur.groupBy(utc_date("booking_date").alias("booking_day"))
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.sum(finite_price()).alias("revenue"),

@@ -9,9 +9,10 @@ from staygate.operators.current import agreed_attributes, current_bookings
 from staygate.sources.tables import read_table
 
 
-def bookings_now(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted bookings, latest landed version of each booking id."""
-    return current_bookings(read_table(spark, tables_dir, "booking_feed"))
+def bookings_now(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Accepted bookings, latest landed version of each booking id; all columns, or those named
+    beside the id, landing time, price and guest count."""
+    return current_bookings(read_table(spark, tables_dir, "booking_feed"), columns)
 
 
 def listing_attrs(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:

@@ -96,7 +96,7 @@ def calendar_coverage_gaps(spark, tables_dir, first: str = CALENDAR_FIRST, last:
                F.lit("wrong_month")),
         F.when(F.col("year").isNull() | (F.col("year") != F.year("date")), F.lit("wrong_year"))
     )).alias("_p"))
-    per_row = wrong.select("date", F.explode("_p").alias("problem"))
+    per_row = wrong.select("date", F.explode("_p").alias("problem")).distinct()
     days = spark.range(1).select(F.explode(F.sequence(lo, hi)).alias("date"))
     counts = inside.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
     per_day = days.join(counts, "date", "left").select("date", F.when(F.col("_n").isNull(), "missing")
@@ -168,9 +168,9 @@ inside AS (SELECT * FROM calendar_days WHERE date BETWEEN DATE '{CALENDAR_FIRST}
 cnt AS (SELECT date, count(*) AS n FROM inside GROUP BY 1)
 SELECT days.date, CASE WHEN n IS NULL THEN 'missing' ELSE 'duplicate' END AS problem
 FROM days LEFT JOIN cnt USING (date) WHERE n IS NULL OR n > 1
-UNION ALL SELECT date, 'wrong_day' FROM inside WHERE dayOfWeek IS NULL OR dayOfWeek <> strftime(date, '%a')
-UNION ALL SELECT date, 'wrong_month' FROM inside WHERE month IS NULL OR month <> strftime(date, '%b')
-UNION ALL SELECT date, 'wrong_year' FROM inside WHERE year IS NULL OR year <> year(date)
+UNION ALL SELECT DISTINCT date, 'wrong_day' FROM inside WHERE dayOfWeek IS NULL OR dayOfWeek <> strftime(date, '%a')
+UNION ALL SELECT DISTINCT date, 'wrong_month' FROM inside WHERE month IS NULL OR month <> strftime(date, '%b')
+UNION ALL SELECT DISTINCT date, 'wrong_year' FROM inside WHERE year IS NULL OR year <> year(date)
 UNION ALL SELECT NULL, 'out_of_range' FROM calendar_days
   WHERE date IS NULL OR date NOT BETWEEN DATE '{CALENDAR_FIRST}' AND DATE '{CALENDAR_LAST}'"""
 

@@ -56,6 +56,9 @@ def price_features(spark, tables_dir):
         F.log("price").alias("label"))
 
 
+MIN_BINS = 512
+
+
 def booking_price_model(spark, tables_dir):
     """Gradient-boosted trees on the log price; predictions for the held-out bookings."""
     rows = price_features(spark, tables_dir)
@@ -64,8 +67,10 @@ def booking_price_model(spark, tables_dir):
                 for c in PRICE_FEATURES_CAT]
     assembler = VectorAssembler(inputCols=PRICE_FEATURES_NUM + [f"{c}_ix" for c in PRICE_FEATURES_CAT],
                                 outputCol="features")
+    # Trees need a bin for every category, and one for those unseen in training.
+    categories = train.agg(*[F.count_distinct(c) for c in PRICE_FEATURES_CAT]).first()
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=6,
-                       maxBins=512, stepSize=0.1, seed=7)
+                       maxBins=max(MIN_BINS, *(n + 1 for n in categories)), stepSize=0.1, seed=7)
     model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
     scored = model.transform(test)
     return scored.select("booking_id", "price", F.exp("prediction").alias("predicted_price"))

@@ -34,7 +34,8 @@ DIMENSIONS = [
     Dimension("locations", "locations", "locationId STRING, latitude DOUBLE, longitude DOUBLE"),
 ]
 
-CSV_OPTIONS = {"header": "true", "pathGlobFilter": "*.csv", "timeZone": "UTC"}
+# Text may hold commas, doubled quotes and line breaks within quotes.
+CSV_OPTIONS = {"header": "true", "pathGlobFilter": "*.csv", "timeZone": "UTC", "escape": '"', "multiLine": "true"}
 
 
 def register_dimensions(spark: SparkSession, root: str, database: str) -> list[str]:

@@ -29,6 +29,13 @@ def test_rollup_aggregates_before_the_join(spark, sf_dir):
     assert "Python" not in plan
 
 
+def test_daily_revenue_shuffles_only_what_it_needs(spark, sf_dir):
+    plan = _plan(bookings.daily_booking_revenue(spark, sf_dir))
+    assert "feed_file" not in plan
+    below_scan = plan[plan.index("partial_max"):].split("\n")[0]
+    assert "listing_id" not in below_scan and "check_in_time" not in below_scan
+
+
 def test_command_line_report(spark, sf_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="run-cli-"), "report")
     assert main(["report", "daily_booking_revenue", sf_dir, out]) == 0
