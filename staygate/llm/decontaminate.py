@@ -25,8 +25,8 @@ from staygate.llm.rows import SLICE_ROWS, add_columns
 from staygate.session import ensure_checkpoint_dir
 
 BLOCK_WORDS = 4_000_000
-SHARD_WORDS = 2_000_000
-SHARD_ROWS = 20_000
+SHARD_WORDS = 1_000_000
+SHARD_ROWS = 10_000
 
 # Words are runs of ASCII digits, letters and any other characters beyond ASCII; A-Z are
 # lower-cased and every other ASCII byte is a gap.

@@ -58,18 +58,18 @@ def symbol_runs(text: str, fold: bytes) -> np.ndarray:
 
 def context_costs(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Escape from a context has the weight of the number of different symbols seen in it."""
-    longest = np.zeros(SYMBOLS ** (CONTEXT + 1))
+    longest = np.zeros(SYMBOLS ** (CONTEXT + 1), np.float32)
     longest[runs] = counts
-    shorter = np.full((1, SYMBOLS), 1 / SYMBOLS)
+    shorter = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
     for order in range(CONTEXT + 1):
         seen = longest.reshape(-1, SYMBOLS ** order, SYMBOLS).sum(axis=0)
-        kinds = (seen > 0).sum(axis=1, keepdims=True)
+        kinds = (seen > 0).sum(axis=1, keepdims=True, dtype=np.float32)
         total = np.maximum(seen.sum(axis=1, keepdims=True) + kinds, 1)
         # A context of this order ends in one of the order below it.
         backed_off = np.tile(shorter, (len(seen) // len(shorter), 1))
-        escape = np.where(kinds > 0, kinds / total, 1.0)
+        escape = np.where(kinds > 0, kinds / total, np.float32(1))
         shorter = np.where(seen > 0, seen / total, escape * backed_off)
-    return -np.log2(shorter).astype(np.float32).ravel()
+    return -np.log2(shorter).ravel()
 
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

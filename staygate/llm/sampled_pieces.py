@@ -24,7 +24,8 @@ from sentencepiece import sentencepiece_model_pb2
 from staygate.llm.rows import add_columns
 from staygate.llm.token_counts import SPACE_MARK, split_words
 
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 120_000
+WORDS_AT_ONCE = 4_096
 
 SEGMENTATIONS = "segmentations array<struct<pieces:array<int>,log_prob:double,log_inclusion:double>>"
 _SEGMENTATION = pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())])
@@ -100,8 +101,10 @@ class WordLattices:
         if len(self.starts) > REMEMBERED_WORDS:
             self.clear()
         new = list(words.difference(self.starts))
-        if not new:
-            return
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            self._add(new[first:first + WORDS_AT_ONCE])
+
+    def _add(self, new: list[str]) -> None:
         sizes = np.fromiter(map(len, new), np.int64, len(new)) + 1
         text = "".join(SPACE_MARK + w for w in new).replace(" ", SPACE_MARK)
         text = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
@@ -153,7 +156,8 @@ class WordLattices:
     def _ahead(source, target, stop, weight, size) -> np.ndarray:
         """For each node the log of the summed weight of all ways to the end of its word, last nodes first."""
         ahead, left = np.zeros(size + 1), stop - source
-        order = np.argsort(left, kind="stable")
+        # Numpy sorts 16-bit numbers in linear time.
+        order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
         cuts = np.r_[0, np.flatnonzero(np.diff(left[order])) + 1, len(order)]
         for low, high in zip(cuts, cuts[1:]):
             edges = order[low:high]
@@ -163,13 +167,14 @@ class WordLattices:
             ahead[nodes[heads]] = np.logaddexp.reduceat(ways, heads)
         return ahead
 
-    def walk(self, nodes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random way from each of the nodes to the end of its word: all edges in order, and where
-        the edges of each begin (with the end of the last)."""
+        the edges of each begin (with the end of the last).  A way depends on its own seed alone."""
         first, reach, following = self.first.values, self.reach.values, self.next.values
         way, taken, length = np.arange(len(nodes)), [], np.zeros(len(nodes), np.int64)
         while len(nodes):
-            draw, edges = random.random(len(nodes), np.float32), first[nodes]
+            seeds = seeds + STEP
+            draw, edges = uniform(seeds), first[nodes]
             later = np.flatnonzero(draw >= reach[edges])
             while len(later):
                 edges[later] += 1
@@ -178,7 +183,7 @@ class WordLattices:
             length[way] += 1
             nodes = following[edges]
             more = np.flatnonzero(nodes >= 0)
-            nodes, way = nodes[more], way[more]
+            nodes, way, seeds = nodes[more], way[more], seeds[more]
         begins = np.concatenate([[0], np.cumsum(length)])
         path = np.empty(int(begins[-1]), np.int64)
         for step, (way, edges) in enumerate(taken):
@@ -186,6 +191,16 @@ class WordLattices:
         return path, begins
 
 
+STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def uniform(seeds: np.ndarray) -> np.ndarray:
+    """A number from 0 to 1 for each 64-bit seed (the mixing function of SplitMix64)."""
+    mixed = (seeds ^ (seeds >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(40)).astype(np.float32) * np.float32(2 ** -24)
+
+
 class Growing:
     """An array that takes more values at its end without a copy each time."""
 
@@ -201,18 +216,35 @@ class Growing:
         self.size, self.values = end, self._held[:end]
 
 
-def sample_paths(starts: np.ndarray, lattices: WordLattices, k: int,
+def sample_texts(words: list[np.ndarray], seeds: list[int], lattices: WordLattices,
+                 k: int) -> list[list[tuple[np.ndarray, float, float]]]:
+    """``sample_paths`` of each text, given the first node of each of its words.
+
+    ``k`` independent segmentations of all texts are walked first, all words at a time.
+    """
+    nodes, ends = np.concatenate(words), np.cumsum([len(w) for w in words])
+    own = np.repeat(np.array(seeds, np.uint64), [len(w) for w in words])
+    place = (np.arange(len(nodes)) - np.repeat(ends - [len(w) for w in words], [len(w) for w in words])).astype(np.uint64)
+    drawn = []
+    for copy in range(k):
+        own = own * np.uint64(6364136223846793005) + np.uint64(copy + 1)
+        drawn.append(lattices.walk(nodes, own ^ (place * np.uint64(0xD6E8FEB86659FD93))))
+    return [sample_paths([(path, begins[end - len(w):end + 1]) for path, begins in drawn], lattices,
+                         np.random.Generator(np.random.SFC64(seed)))
+            for w, end, seed in zip(words, ends.tolist(), seeds)]
+
+
+def sample_paths(drawn: list[tuple[np.ndarray, np.ndarray]], lattices: WordLattices,
                  random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-    """Up to ``k`` different segmentations of the words that start at these nodes, best first.
+    """As many different segmentations of a text as independent ones were ``drawn``, best first.
 
-    Each is (edges, log-probability, log of its chance to be among the ``k``); there are fewer if the
-    text has no more.
+    Each is (edges, log-probability, log of its chance to be among them); there are fewer if the text
+    has no more.  A drawn one is given as edges and where each word's begin.  The first is taken as it
+    is, a later one where it follows the point at which it leaves what was found before.
     """
     log_prob, log_rest, following = lattices.log_prob.values, lattices.log_rest.values, lattices.next.values
-    # One walk draws k independent segmentations; later paths take the words after their split from them.
-    drawn, begins = lattices.walk(np.tile(starts, k), random)
-    paths, bounds, remains = [], [], []
-    path, changed, ways, top = drawn[:begins[len(starts)]], 0, None, float(random.gumbel())
+    paths, bounds, remains, k = [], [], [], len(drawn)
+    path, changed, ways, top = drawn[0][0][drawn[0][1][0]:drawn[0][1][-1]], 0, None, float(random.gumbel())
     while True:
         chance = log_prob[path].astype(np.float64)
         # The set at a step holds what follows the path up to there and then leaves it.
@@ -240,9 +272,14 @@ def sample_paths(starts: np.ndarray, lattices: WordLattices, k: int,
         share = np.exp(log_prob[ways], dtype=np.float64)
         edge = random.choice(ways, p=share / share.sum())
         ways = ways[ways != edge]
-        word_end = lattices.walk(following[[edge]], random)[0] if following[edge] >= 0 else parent[:0]
-        word = len(paths) * len(starts) + int(np.count_nonzero(following[parent[:changed]] < 0)) + 1
-        path = np.concatenate([parent[:changed], [edge], word_end, drawn[begins[word]:begins[(len(paths) + 1) * len(starts)]]])
+        word_end, node = [edge], following[edge]
+        while node >= 0:
+            reach = lattices.reach.values[slice(*lattices.first.values[node:node + 2])]
+            word_end.append(lattices.first.values[node] + np.searchsorted(reach, random.random(), "right"))
+            node = following[word_end[-1]]
+        edges, begins = drawn[len(paths)]
+        word = int(np.count_nonzero(following[parent[:changed]] < 0)) + 1
+        path = np.concatenate([parent[:changed], word_end, edges[begins[word]:begins[-1]]])
 
 
 def gumbels_below(locations: np.ndarray, top: float, random: np.random.Generator) -> np.ndarray:
@@ -274,11 +311,8 @@ def sample_pieces(docs: DataFrame, model_file: str, k: int = 2, key_col: str = "
         def compute(keys, texts):
             words = [split_words(t or "") for t in texts]
             lattices.add(set().union(*words))
-            found = []
-            for key, own in zip(keys, words):
-                random = np.random.default_rng(xxhash.xxh64_intdigest(repr(key), seed))
-                nodes = np.fromiter(map(lattices.starts.__getitem__, own), np.int64, len(own))
-                found.append(sample_paths(nodes, lattices, k, random))
+            nodes = [np.fromiter(map(lattices.starts.__getitem__, w), np.int64, len(w)) for w in words]
+            found = sample_texts(nodes, [xxhash.xxh64_intdigest(repr(key), seed) for key in keys], lattices, k)
             vocabulary, pieces = lattices.vocabulary, lattices.piece.values
             return [_as_arrow(found, lattices),
                     pa.array([vocabulary.decode(vocabulary.spell(pieces[paths[0][0]]).tolist()) for paths in found])]
