@@ -17,6 +17,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
@@ -24,8 +25,10 @@ from sentencepiece import sentencepiece_model_pb2
 from staygate.llm.rows import add_columns
 from staygate.llm.token_counts import SPACE_MARK, split_words
 
-REMEMBERED_WORDS = 120_000
+REMEMBERED_WORDS = 240_000
 WORDS_AT_ONCE = 4_096
+SLOT_BITS = 19
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 SEGMENTATIONS = "segmentations array<struct<pieces:array<int>,log_prob:double,log_inclusion:double>>"
 _SEGMENTATION = pa.struct([("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())])
@@ -53,18 +56,34 @@ class Vocabulary:
         self.content = [bytes([int(p.piece[3:5], 16)]) if p.type == kinds.BYTE else
                         p.piece.replace(SPACE_MARK, " ").encode() if p.type == kinds.NORMAL else b""
                         for p in proto.pieces]
+        self.strings = pa.array(self.content, pa.binary())
         # The root is state 0; a step is keyed by its state and character.
         states = {"": 0} | {x: n for n, x in enumerate(sorted({p[:n] for p in pieces for n in range(1, len(p) + 1)}), 1)}
-        steps = sorted((states[x[:-1]] << 21 | ord(x[-1]), n) for x, n in states.items() if n)
-        self.steps, self.targets = (np.array(x, np.int64) for x in zip(*steps))
+        steps = [(states[x[:-1]] << 21 | ord(x[-1]), n) for x, n in states.items() if n]
+        self.steps = hash_tables(*(np.array(x, np.int64) for x in zip(*steps)))
         self.piece, self.weight = np.full(len(states), -1, np.int32), np.zeros(len(states))
         for x, (i, weight) in pieces.items():
             self.piece[states[x]], self.weight[states[x]] = i, weight
 
+    def step(self, state: np.ndarray, character: np.ndarray) -> np.ndarray:
+        """The states that the characters lead to, 0 where no piece goes on so."""
+        keys = state << 21 | character
+        slots, found = slot(keys), np.zeros(len(keys), np.int64)
+        for held, targets in self.steps:
+            found += np.where(held[slots] == keys, targets[slots], 0)
+        return found
+
     def decode(self, pieces: list[int]) -> str:
         """The text of a segmentation; the model's space before the first word is left out."""
         return b"".join(map(self.content.__getitem__, pieces)).decode(errors="replace")[1:]
 
+    def decode_runs(self, pieces: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """``decode`` for many whole texts at once; ``ends`` has 0 and the end of each text's pieces."""
+        spelled = self.strings.take(pa.array(pieces))
+        offsets = np.frombuffer(spelled.buffers()[1], np.int32)[ends]
+        texts = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(offsets), spelled.buffers()[2])
+        return pc.utf8_slice_codeunits(texts, 1)
+
     def spell(self, pieces: np.ndarray) -> np.ndarray:
         """Replace each character without a piece (kept as less than 0) by the pieces of its bytes."""
         if pieces.min(initial=0) >= 0:
@@ -77,6 +96,23 @@ class Vocabulary:
         return np.concatenate([*parts, pieces[at:]])
 
 
+def slot(keys: np.ndarray) -> np.ndarray:
+    """The place of each key in a hash table."""
+    return (keys.astype(np.uint64) * STEP) >> np.uint64(64 - SLOT_BITS)
+
+
+def hash_tables(keys: np.ndarray, values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Tables of (key, value) by slot; keys whose slot is taken go to the next table."""
+    tables = []
+    while len(keys):
+        slots, first = np.unique(slot(keys), return_index=True)
+        held, targets = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, np.int32)
+        held[slots], targets[slots] = keys[first], values[first]
+        tables.append((held, targets))
+        keys, values = np.delete(keys, first), np.delete(values, first)
+    return tables
+
+
 class WordLattices:
     """Lattices of words in flat arrays that grow.
 
@@ -134,11 +170,9 @@ class WordLattices:
         trie, at = self.vocabulary, np.arange(len(text))
         state, length, found = np.zeros(len(text), np.int64), 0, []
         while len(at):
-            keys = state << 21 | text[at + length]
-            step = np.minimum(np.searchsorted(trie.steps, keys), len(trie.steps) - 1)
-            known, length = trie.steps[step] == keys, length + 1
-            state = np.where(known, trie.targets[step], 0)
-            whole = known & (trie.piece[state] >= 0)
+            state, length = trie.step(state, text[at + length]), length + 1
+            known = state > 0
+            whole = trie.piece[state] >= 0
             found.append((at[whole], np.full(int(whole.sum()), length), trie.piece[state[whole]], trie.weight[state[whole]]))
             if length == 1 and not whole.all():  # characters that are no piece are spelled in bytes
                 alone = at[~whole]
@@ -191,9 +225,6 @@ class WordLattices:
         return path, begins
 
 
-STEP = np.uint64(0x9E3779B97F4A7C15)
-
-
 def uniform(seeds: np.ndarray) -> np.ndarray:
     """A number from 0 to 1 for each 64-bit seed (the mixing function of SplitMix64)."""
     mixed = (seeds ^ (seeds >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -313,21 +344,24 @@ def sample_pieces(docs: DataFrame, model_file: str, k: int = 2, key_col: str = "
             lattices.add(set().union(*words))
             nodes = [np.fromiter(map(lattices.starts.__getitem__, w), np.int64, len(w)) for w in words]
             found = sample_texts(nodes, [xxhash.xxh64_intdigest(repr(key), seed) for key in keys], lattices, k)
-            vocabulary, pieces = lattices.vocabulary, lattices.piece.values
-            return [_as_arrow(found, lattices),
-                    pa.array([vocabulary.decode(vocabulary.spell(pieces[paths[0][0]]).tolist()) for paths in found])]
+            return _as_arrow(found, lattices)
         return compute
 
     return add_columns(docs, [key_col, text_col], f"{SEGMENTATIONS}, decoded string", start)
 
 
-def _as_arrow(found: list[list[tuple[np.ndarray, float, float]]], lattices: WordLattices) -> pa.Array:
-    every = [(lattices.vocabulary.spell(lattices.piece.values[path]), p, i) for paths in found for path, p, i in paths]
+def _as_arrow(found: list[list[tuple[np.ndarray, float, float]]], lattices: WordLattices) -> list[pa.Array]:
+    """The segmentations of each text, and the text that its first one spells."""
+    vocabulary, pieces = lattices.vocabulary, lattices.piece.values
+    every = [(vocabulary.spell(pieces[path]), p, i) for paths in found for path, p, i in paths]
     ends = np.cumsum([0, *(len(ids) for ids, _, _ in every)], dtype=np.int32)
     ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([ids for ids, _, _ in every])))
     each = pa.StructArray.from_arrays([ids, pa.array([p for _, p, _ in every], pa.float64()),
                                        pa.array([i for _, _, i in every], pa.float64())], fields=list(_SEGMENTATION))
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), each)
+    texts = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    first = [every[n][0] for n in texts[:-1]]
+    return [pa.ListArray.from_arrays(texts, each),
+            vocabulary.decode_runs(np.concatenate(first), np.cumsum([0, *map(len, first)]))]
 
 
 def decode_pieces(segmented: DataFrame, model_file: str, pieces_col: str = "pieces") -> DataFrame:
