@@ -223,6 +223,30 @@ def sample_per_stratum(rows: DataFrame, strata: list[str], k: int, seed: int | N
     return best.drop("_key", "_salt", "_r")
 
 
+def quarantine_follow_up(spark, tables_dir):
+    """Per quarantined record, when a valid row of the same id landed after its last rejected one;
+    records without such a row are still open for review."""
+    return reduce(DataFrame.unionByName, [_follow_up(landed(spark, tables_dir, feed), feed)
+                                          for feed in FEEDS.values()])
+
+
+def _follow_up(rows: DataFrame, feed: Feed) -> DataFrame:
+    bad = R.any_fired([rule for _, rule in feed.rules()])
+    if feed is BOOKINGS:  # the fact refuses bookings without a guest count
+        bad = bad | F.col("no_of_guests").isNull()
+    rows = rows.select(F.col(feed.id_column).alias("record_id"), "landed_at", bad.alias("bad")) \
+        .filter(F.col("record_id").isNotNull())
+    held = rows.filter("bad").groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("quarantined_rows"), F.max("landed_at").alias("last_quarantined_at"))
+    # One row per id and landing time, so that an id repeated in many rows stays small in the join.
+    valid = rows.filter("NOT bad").select(F.col("record_id").alias("valid_id"),
+                                          F.col("landed_at").alias("valid_at")).distinct()
+    later = (F.col("record_id") == F.col("valid_id")) & (F.col("valid_at") >= F.col("last_quarantined_at"))
+    return (held.join(valid, later, "left")
+            .groupBy(F.lit(feed.name).alias("feed"), "record_id", "quarantined_rows", "last_quarantined_at")
+            .agg(F.min("valid_at").alias("resolved_at")))
+
+
 # --- result statements (DuckDB SQL) ----------------------------------------------------------
 
 _BAD = {"bookings": BOOKING_BAD_SQL, "payments": PAYMENT_BAD_SQL, "reviews": REVIEW_BAD_SQL}
@@ -317,3 +341,15 @@ FROM {FEED_TABLES[feed]} GROUP BY 1, 2, 3""" for feed in _REASONS)
 REASON_TREND_SQL = f"""
 SELECT feed, reason, CAST(date_trunc('week', load_date) AS DATE) AS week_start, CAST(sum(rows) AS BIGINT) AS rows
 FROM ({QUARANTINE_REASONS_SQL}) q GROUP BY 1, 2, 3"""
+
+FOLLOW_UP_SQL = f"""
+WITH r AS (
+  SELECT 'bookings' AS feed, booking_id AS record_id, landed_at, {BOOKING_BAD_SQL} OR no_of_guests IS NULL AS bad
+  FROM booking_feed
+  UNION ALL SELECT 'payments', payment_id, landed_at, {PAYMENT_BAD_SQL} FROM payment_feed
+  UNION ALL SELECT 'reviews', review_id, landed_at, {REVIEW_BAD_SQL} FROM review_feed),
+w AS (SELECT *, max(CASE WHEN bad THEN landed_at END) OVER (PARTITION BY feed, record_id) AS last_bad
+      FROM r WHERE record_id IS NOT NULL)
+SELECT feed, record_id, count(*) FILTER (WHERE bad) AS quarantined_rows, max(last_bad) AS last_quarantined_at,
+       min(landed_at) FILTER (WHERE NOT bad AND landed_at >= last_bad) AS resolved_at
+FROM w GROUP BY 1, 2 HAVING count(*) FILTER (WHERE bad) > 0"""

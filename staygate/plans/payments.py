@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from staygate.feeds import BOOKINGS, PAYMENTS
 from staygate.functions import rules as R
-from staygate.functions.times import utc_month
+from staygate.functions.times import utc_date, utc_month
 from staygate.operators import quality
 from staygate.operators.current import latest_versions
 from staygate.plans.common import bookings_now
 from staygate.sources.tables import read_table
-from staygate.plans.common import BOOKING_BAD_SQL, CURRENT_BOOKINGS_SQL, PAYMENT_BAD_SQL
+from staygate.plans.common import (BOOKING_BAD_SQL, CURRENT_BOOKINGS_SQL, PAYMENT_BAD_SQL,
+                                   UTC_DAY_SQL)
 
 
 def _payments(spark, tables_dir):
@@ -67,6 +68,47 @@ def refunds_by_month(spark, tables_dir):
                                     F.count(F.lit(1)).alias("bookings"))
 
 
+def guest_money_balances(spark, tables_dir):
+    """Month-end balances over all current bookings: money received for nights not yet stayed
+    (prepaid) and money due for nights already stayed (owed).
+
+    A booking's balance only changes in months with a payment or a night.  The changes of its prepaid
+    and owed parts are summed per month, and their running totals are the balances.
+    """
+    stays = bookings_now(spark, tables_dir, ["check_in_time", "check_out_time"]).filter(~F.isnan("price"))
+    first, month = utc_date("check_in_time"), F.col("month")
+    stays = stays.select("booking_id", "price", first.alias("first"),
+                         F.greatest(first, F.date_sub(utc_date("check_out_time"), 1)).alias("last"))
+    nights = F.date_diff(F.least("last", F.last_day(month)), F.greatest("first", month)) + 1
+    earned = stays.withColumn("month", F.explode(F.sequence(
+        F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH")))).select(
+        "booking_id", "month", F.lit(0.0).alias("received"),
+        (F.col("price") * nights / (F.date_diff("last", "first") + 1)).alias("earned"))
+
+    paid = _payments(spark, tables_dir).dropna(subset=["booking_id", "amount", "payment_method"])
+    paid = latest_versions(paid.select("payment_id", "landed_at", "amount", "booking_id"), "payment_id",
+                           ["landed_at", "amount", "booking_id"])
+    received = paid.join(stays.select("booking_id"), "booking_id", "left_semi").select(
+        "booking_id", F.trunc(utc_date("landed_at"), "month").alias("month"),
+        F.col("amount").alias("received"), F.lit(0.0).alias("earned"))
+
+    changes = earned.unionByName(received).groupBy("booking_id", "month").agg(
+        F.sum("earned").alias("earned"), F.sum("received").alias("received"))
+    change, so_far = F.col("received") - F.col("earned"), Window.partitionBy("booking_id").orderBy("month")
+    after = F.sum(change).over(so_far)
+    balances = changes.withColumn("after", after).withColumn(
+        "before", F.coalesce(F.lag("after").over(so_far), F.lit(0.0)))
+    zero = F.lit(0.0)
+    per_month = balances.groupBy("month").agg(
+        F.sum("earned").alias("earned"), F.sum("received").alias("received"),
+        F.sum(F.greatest("after", zero) - F.greatest("before", zero)).alias("prepaid"),
+        F.sum(F.least("before", zero) - F.least("after", zero)).alias("owed"))
+    # One row per month is left.
+    months = Window.orderBy("month")
+    return per_month.select(F.date_format("month", "yyyy-MM").alias("month"), "earned", "received",
+                            F.sum("prepaid").over(months).alias("prepaid"), F.sum("owed").over(months).alias("owed"))
+
+
 # --- result statements (DuckDB SQL) ----------------------------------------------------------
 
 _MONTH = "strftime(timezone('UTC', landed_at), '%Y-%m')"
@@ -100,3 +142,22 @@ WITH r AS (SELECT DISTINCT * FROM payment_feed WHERE payment_id IS NOT NULL AND
 SELECT {_MONTH} AS month, count(*) AS refunds, sum(-amount) AS refunded,
        count(DISTINCT booking_id) AS bookings
 FROM r GROUP BY 1"""
+
+MONEY_BALANCES_SQL = f"""
+WITH {CURRENT_BOOKINGS_SQL},
+b AS (SELECT booking_id, price, {UTC_DAY_SQL.format('check_in_time')} AS a,
+             greatest({UTC_DAY_SQL.format('check_in_time')}, {UTC_DAY_SQL.format('check_out_time')} - 1) AS z
+      FROM cur WHERE NOT isnan(price)),
+p AS (SELECT * FROM payment_feed WHERE payment_id IS NOT NULL AND booking_id IS NOT NULL AND amount IS NOT NULL
+        AND payment_method IS NOT NULL AND NOT isnan(amount)
+      QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY landed_at DESC, amount DESC, booking_id DESC) = 1),
+d AS (SELECT booking_id, CAST(unnest(generate_series(a, z, INTERVAL 1 DAY)) AS DATE) AS day,
+             price / (z - a + 1) AS earned, 0.0 AS received FROM b
+      UNION ALL SELECT booking_id, {UTC_DAY_SQL.format('landed_at')}, 0.0, amount FROM p SEMI JOIN b USING (booking_id)),
+e AS (SELECT booking_id, strftime(day, '%Y-%m') AS month, sum(earned) AS earned, sum(received) AS received
+      FROM d GROUP BY ALL),
+m AS (SELECT month, sum(earned) AS earned, sum(received) AS received FROM e GROUP BY 1),
+s AS (SELECT m.month, booking_id, sum(e.received - e.earned) AS balance FROM m JOIN e ON e.month <= m.month GROUP BY ALL)
+SELECT month, any_value(earned) AS earned, any_value(received) AS received,
+       sum(greatest(balance, 0)) AS prepaid, sum(greatest(-balance, 0)) AS owed
+FROM m JOIN s USING (month) GROUP BY 1"""

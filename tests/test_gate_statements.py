@@ -21,6 +21,7 @@ CASES = [
     (gate.quarantine_reasons_summary, gate.QUARANTINE_REASONS_SQL),
     (gate.feed_quality_trend, gate.QUALITY_TREND_SQL),
     (gate.reject_reason_trend, gate.REASON_TREND_SQL),
+    (gate.quarantine_follow_up, gate.FOLLOW_UP_SQL),
 ]
 
 
