@@ -6,11 +6,14 @@ import csv
 import io
 import math
 import os
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from staygate.plans import dimensions, models, raw, reviews, sketches
+from staygate.plans.common import CURRENT_BOOKINGS_SQL, UTC_DAY_SQL, agreed_sql
 from staygate.plans.gate import stratified_reject_sample
 from tests.statements import duck
 
@@ -113,25 +116,26 @@ def test_guest_clusters_union_find(spark, tables):
     assert got == want
 
 
-def test_dimension_current_keeps_whole_rows(spark, tables):
+@pytest.mark.parametrize("query,table,key", [(dimensions.listing_dimension_current, "listings", "listingId"),
+                                             (dimensions.guest_dimension_current, "guests", "guestId")])
+def test_dimension_current_keeps_whole_rows(spark, tables, query, table, key):
     con = duck(tables)
-    distinct = con.execute("SELECT DISTINCT * FROM listings WHERE listingId IS NOT NULL").fetchall()
+    distinct = con.execute(f"SELECT DISTINCT * FROM {table} WHERE {key} IS NOT NULL").fetchall()
     versions = {}
     for row in distinct:
         versions.setdefault(row[0], set()).add(tuple("nan" if isinstance(v, float) and math.isnan(v) else v
                                                     for v in row))
-    got = dimensions.listing_dimension_current(spark, tables).collect()
+    got = query(spark, tables).collect()
     assert len(got) == len(versions)
     for r in got:
         row = tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in list(r)[:-1])
-        assert r.versions == len(versions[r.listingId]) and row in versions[r.listingId]
+        assert r.versions == len(versions[r[key]]) and row in versions[r[key]]
 
 
 def test_sketches_within_bounds(spark, tables):
     est = {(r.cityId, r.month): (r.guests_estimate, r.bookings)
            for r in sketches.approx_distinct_guests_by_city_month(spark, tables).collect()}
     con = duck(tables)
-    from staygate.plans.common import CURRENT_BOOKINGS_SQL, agreed_sql
     exact = con.execute(f"WITH {CURRENT_BOOKINGS_SQL}, "
                         f"{agreed_sql('listings', 'listingId', ['cityId'], 'la')} "
                         "SELECT cityId, strftime(timezone('UTC', booking_date), '%Y-%m'), "
@@ -194,3 +198,24 @@ def test_models_meet_quality_bars(spark, sf_dir):
     assert (p.predicted_price > 0).all() and err <= 0.8 * base
     s = models.review_sentiment_model(spark, sf_dir).toPandas()
     assert len(s) > 0 and (s.label == s.predicted).mean() >= 0.85
+
+
+def test_demand_forecast_is_the_mean_of_four_like_weekdays(spark, tables):
+    con = duck(tables)
+    stays = con.execute(
+        f"WITH {CURRENT_BOOKINGS_SQL}, {agreed_sql('listings', 'listingId', ['cityId'], 'la')} "
+        f"SELECT cityId, {UTC_DAY_SQL.format('booking_date')}, {UTC_DAY_SQL.format('check_in_time')}, "
+        f"{UTC_DAY_SQL.format('check_out_time')} FROM cur LEFT JOIN la ON listingId = listing_id").fetchall()
+    origin = max(booked for _, booked, _, _ in stays)
+    nights = Counter((city, start + timedelta(n)) for city, _, start, end in stays if city is not None
+                     for n in range((end - start).days))
+    want = {}
+    for city in {city for city, _ in nights}:
+        for ahead in range(1, 29):
+            day = origin + timedelta(ahead)
+            like = [day - timedelta(7 * w) for w in range(1, 9)]
+            mean = sum(nights[city, d] for d in [d for d in like if d <= origin][:4]) / 4
+            want[city, day] = (nights[city, day], max(mean, nights[city, day]))
+    got = {(r.cityId, r.day): (r.on_the_books, r.forecast_nights)
+           for r in models.nightly_demand_forecast(spark, tables).collect()}
+    assert got == want
