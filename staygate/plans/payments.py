@@ -23,7 +23,7 @@ def _payments(spark, tables_dir):
 def payment_reconciliation(spark, tables_dir):
     """Each current booking's price against what was paid for it: unknown, unpaid, paid, partial
     or overpaid.  Each payment id counts once, with its greatest accepted amount."""
-    cur = bookings_now(spark, tables_dir).select("booking_id", "price")
+    cur = bookings_now(spark, tables_dir, []).select("booking_id", "price")
     acc = quality.passing(_payments(spark, tables_dir), PAYMENTS).filter(~F.isnan("amount"))
     per_id = latest_versions(acc.select("payment_id", "amount", "booking_id"), "payment_id",
                              ["amount", "booking_id"])
