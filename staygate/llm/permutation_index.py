@@ -4,7 +4,10 @@ A vector is represented by the order in which it sees a fixed set of pivots.  Ea
 keeps, for every pivot, an inverted file of the vectors that have it among their nearest, with its
 place in their order.  A query reads the files of its own nearest pivots, sums up how far each
 vector's places differ from its own (Spearman's footrule, with absent pivots counted as last), and
-reranks the ``share`` of the shard with the least sums by exact inner product.
+reranks vectors by exact inner product, those with the least sums first.  It begins with a ``share``
+of the shard and doubles it until neither the second half nor every fourth vector of the rest adds
+to the best, so a large group of vectors whose sums hardly differ is read as far as it matters.
+Equal vectors are indexed once.
 
 Vectors are dealt to shards of about ``SHARD_ROWS`` rows and queries to blocks of ``QUERY_ROWS``, and one
 task searches one shard for one block, so memory is bounded at any size.  Only each pair's best
@@ -24,7 +27,8 @@ SHARD_ROWS = 8_192
 QUERY_ROWS = 4_096
 PIVOTS = 128
 SEED = 7
-ROUNDING = 1e-9
+# Reranking ends when so many best vectors, or k if that is more, stay the same.
+WATCHED = 20
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
@@ -34,14 +38,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     ``queries`` has the columns of ``vectors``; a query's own id is no candidate.  Score is the
     inner product of the original vectors in double precision, ties go to the smaller id, and rank
     starts at 1.  Vectors that are null, zero, or hold null or non-finite components take no part.
-    ``pivots`` vectors are drawn for the index; all vectors are indexed under their
+    ``pivots`` distinct vectors are drawn for the index; all vectors are indexed under their
     ``posted`` nearest.
     """
     base, asked = (_usable(df, id_col, vector_col) for df in (vectors, queries))
-    drawn = base.orderBy(F.xxhash64("id", F.lit(SEED)), "id").limit(pivots).select("vector").collect()
+    one_of_equal = base.groupBy(F.xxhash64("vector").alias("vector")).agg(F.min("id").alias("id"))
+    drawn = [r["id"] for r in one_of_equal.orderBy(F.xxhash64("id", F.lit(SEED)), "id").limit(pivots).select("id").collect()]
     if not drawn:
         return _ranked(base.sparkSession.createDataFrame([], "query_id long, found array<struct<score:double,id:long>>"), k, id_col)
-    axes = np.array([r[0] for r in drawn], np.float64)
+    axes = np.array([r["vector"] for r in base.filter(F.col("id").isin(drawn)).orderBy("id").collect()], np.float64)
     shards = max(1, math.ceil(base.count() / SHARD_ROWS))
     blocks = max(1, math.ceil(asked.count() / QUERY_ROWS))
     shard = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(shards)).cast("int")
@@ -88,8 +93,18 @@ class ShardIndex:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, posted: int):
-        order = np.argsort(ids)
-        self.ids, self.vectors, self.pivots = ids[order], vectors[order], pivots
+        order = np.argsort(ids, kind="stable")
+        ids, vectors = ids[order], vectors[order] + 0.0  # makes -0.0 equal to 0.0
+        rows = np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel()
+        _, first, group = np.unique(rows, return_index=True, return_inverse=True)
+        # Distinct vectors stand in the order of their smallest ids; the ids of each stand together.
+        by_id = np.argsort(first)
+        rank = np.empty_like(by_id)
+        rank[by_id] = np.arange(len(by_id))
+        group = rank[group.ravel()]
+        self.ids = ids[np.argsort(group, kind="stable")]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(group))])
+        self.vectors, self.pivots = vectors[first[by_id]], pivots
         self.posted = min(posted, len(pivots))
         self.files = np.ascontiguousarray(np.minimum(self.places(self.vectors), self.posted).T.astype(np.uint16))
 
@@ -101,19 +116,37 @@ class ShardIndex:
         return places
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> list[list[dict]]:
-        keep = min(len(self.ids), max(10 * k, math.ceil(share * len(self.ids))))
+        begin = max(10 * k, math.ceil(share * len(self.vectors)))
         results = []
         for own, query, places in zip(ids.tolist(), queries, self.places(queries)):
             own_files = np.flatnonzero(places < self.posted)
             later = np.maximum(self.files[own_files], places[own_files].astype(np.uint16)[:, None])
             # Footrule less what is the same for every vector: absent pivots stand last in both.
             footrule = later.sum(axis=0, dtype=np.uint16)
-            near = np.argpartition(footrule, keep - 1)[:keep] if keep < len(self.ids) else np.arange(keep)
-            near = near[self.ids[near] != own]
-            rough = self.vectors[near] @ query
-            if len(near) > k:  # rounding depends on a row's place there, so ties are left a margin
-                near = near[rough >= np.partition(rough, -k)[-k] - ROUNDING * np.abs(rough).max()]
-            scores = (self.vectors[near] * query).sum(axis=1)
-            best = np.lexsort((self.ids[near], -scores))[:k]
-            results.append([{"score": s, "id": i} for s, i in zip(scores[best].tolist(), self.ids[near[best]].tolist())])
+            best, scores = self.rerank(query, np.argsort(footrule, kind="stable"), begin, max(k + 1, WATCHED))
+            found = [(-score, i) for score, v in zip(scores[:k + 1].tolist(), best[:k + 1].tolist())
+                     for i in self.ids[self.starts[v]:min(self.starts[v + 1], self.starts[v] + k + 1)].tolist() if i != own]
+            results.append([{"score": -less, "id": i} for less, i in sorted(found)[:k]])
         return results
+
+    def rerank(self, query: np.ndarray, order: np.ndarray, begin: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` best vectors and their scores, read in the given order until they settle.
+
+        Where the order says nothing, each of the best is in the second half with even odds.  The
+        sample of the rest finds what stands behind a large group of alike vectors.
+        """
+        best, scores, read, sampling = order[:0], np.empty(0), 0, False
+        while len(order):
+            part = slice(None, None, 4) if sampling else slice(read or begin)
+            seen = np.concatenate([best, order[part]])
+            # Summed row by row: a matrix product rounds by a row's place, which would break ties.
+            scores = np.concatenate([scores, (self.vectors[order[part]] * query).sum(axis=1)])
+            top = np.flatnonzero(scores >= np.partition(scores, -count)[-count]) if len(seen) > count else np.arange(len(seen))
+            top = top[np.lexsort((seen[top], -scores[top]))][:count]
+            settled = read > 0 and top.max() < len(best)
+            read += len(seen) - len(best)
+            best, scores, order = seen[top], scores[top], np.delete(order, part)
+            if settled and sampling:
+                break
+            sampling = settled
+        return best, scores

@@ -81,3 +81,23 @@ def test_neighbours_reach_recall(spark):
     assert nearest(table.limit(0), table.limit(0)).count() == 0
     few = table.filter("vec_id < 4")
     assert nearest(few, few.filter("vec_id = 0")).count() == 3
+
+
+def test_neighbours_in_large_groups(spark):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(6000, 16))
+    kind = random.permutation(6000) % 3
+    vectors[kind == 0] = vectors[0]
+    vectors[kind == 1] = vectors[1] + 1e-3 * random.normal(size=((kind == 1).sum(), 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(table, table.filter("vec_id % 40 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    hits = {0: [], 1: [], 2: []}
+    for query, near in found.items():
+        scores = (vectors * vectors[query]).sum(axis=1)
+        scores[query] = -np.inf
+        best = np.lexsort((np.arange(6000), -scores))[:20].tolist()
+        hits[kind[query]].append(len(set(best) & set(near)) / 20)
+        assert kind[query] or near == best
+    assert all(np.mean(h) >= 0.95 for h in hits.values())
