@@ -1,9 +1,10 @@
 """Main text of web pages by removal of site templates.
 
-Every page's elements are hashed with all that is in them, and Spark counts on how many pages of a
-host each hash occurs.  Subtrees that recur on many pages of their host belong to the site's
-template and are deleted.  Paragraphs of an article are exempt, since copies of an article recur as
-well.  What is left of menus, notices, adverts and the like is known by element or class name.
+Every page's elements are hashed with all that is in them, and Spark counts with how many different
+main contents of a host each hash occurs.  Subtrees that recur with many belong to the site's
+template and are deleted.  Copies of a page have one content, so they count once; paragraphs of an
+article are exempt, since they recur in near copies as well.  What is left of menus, notices,
+adverts and the like is known by element or class name.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staygate.llm.page_tree import Page, blocks, read_page
+from staygate.llm.page_tree import Page, blocks, read_page, text_hash
 from staygate.llm.rows import add_columns
 from staygate.session import new_work_dir
 
@@ -34,26 +35,35 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                       min_pages: int = 10) -> DataFrame:
     """``pages`` with ``main_text``: the blocks of the article, one a line; empty if there is none.
 
-    A subtree on at least ``min_pages`` pages of a host is part of its template.  A null page is
-    empty; a page with a null id keeps what recurs.  A page is read whole, whatever its size.
+    A subtree on at least ``min_pages`` pages of a host that differ in their main content is part of
+    its template.  A null page is empty; a page with a null id keeps what recurs.  A page is read
+    whole, whatever its size.
     """
     spark = pages.sparkSession
     seen = add_columns(pages.select(F.col(id_col).alias("_id"), host_of(F.col(url_col)).alias("_host"),
-                                    F.col(html_col).alias("_html")), ["_html"], "_subtrees array<long>", _hashes)
-    subtrees = seen.filter(F.col("_id").isNotNull()).select("_id", "_host", F.explode("_subtrees").alias("_subtree"))
-    recurring = (subtrees.groupBy("_host", "_subtree").agg(F.count(F.lit(1)).alias("_pages"))
-                 .filter(F.col("_pages") >= min_pages))
-    # Written, so that its size decides how it is joined: a small one spares the pages a shuffle.
+                                    F.col(html_col).alias("_html")), ["_html"], "_content long, _subtrees array<long>", _hashes)
+    subtrees = (seen.filter(F.col("_id").isNotNull())
+                .select("_id", "_host", "_content", F.explode("_subtrees").alias("_subtree")))
+    # Few subtrees are on enough pages at all, so contents are told apart for those only.
+    frequent = (subtrees.groupBy("_host", "_subtree").agg(F.count(F.lit(1)).alias("_pages"))
+                .filter(F.col("_pages") >= min_pages).drop("_pages"))
+    # Written, so that their size decides how they are joined: small ones spare the pages a shuffle.
     folder = new_work_dir(spark, "page-templates")
-    (subtrees.join(recurring, ["_host", "_subtree"]).groupBy("_id").agg(F.collect_list("_subtree").alias("_template"))
-     .write.parquet(folder))
-    marked = pages.join(spark.read.parquet(folder), F.col(id_col) == F.col("_id"), "left").drop("_id")
+    subtrees.join(frequent, ["_host", "_subtree"]).write.parquet(f"{folder}/frequent")
+    found = spark.read.parquet(f"{folder}/frequent")
+    recurring = (found.select("_host", "_subtree", "_content").distinct().groupBy("_host", "_subtree")
+                 .agg(F.count(F.lit(1)).alias("_contents")).filter(F.col("_contents") >= min_pages))
+    (found.join(recurring, ["_host", "_subtree"]).groupBy("_id").agg(F.collect_list("_subtree").alias("_template"))
+     .write.parquet(f"{folder}/recurring"))
+    marked = pages.join(spark.read.parquet(f"{folder}/recurring"), F.col(id_col) == F.col("_id"), "left").drop("_id")
     return add_columns(marked, [html_col, "_template"], "main_text string", _texts).drop("_template")
 
 
 def _hashes():
     def compute(htmls):
-        return [pa.array([subtree_hashes(read_page(h or "")) for h in htmls], pa.list_(pa.int64()))]
+        pages = [read_page(h or "") for h in htmls]
+        return [pa.array([text_hash(main_text(p, frozenset())) for p in pages], pa.int64()),
+                pa.array([subtree_hashes(p) for p in pages], pa.list_(pa.int64()))]
     return compute
 
 

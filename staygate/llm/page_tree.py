@@ -44,10 +44,14 @@ class Page:
     runs: list[tuple[int, str | None]] = field(default_factory=list)
 
     def digest(self, element: Element) -> int:
-        """A signed 64-bit hash of an element's subtree, whatever its white space."""
-        text = " ".join(self.source[element.start:element.end].split())
-        value = xxhash.xxh64_intdigest(text.encode())
-        return value - (1 << 64) if value >> 63 else value
+        """A hash of an element's subtree."""
+        return text_hash(self.source[element.start:element.end])
+
+
+def text_hash(text: str) -> int:
+    """A signed 64-bit hash of a text, whatever its white space."""
+    value = xxhash.xxh64_intdigest(" ".join(text.split()).encode())
+    return value - (1 << 64) if value >> 63 else value
 
 
 def read_page(html: str) -> Page:

@@ -58,6 +58,19 @@ def test_main_text_without_the_site(spark):
     assert extract_main_text(table.limit(0)).count() == 0
 
 
+def test_main_text_keeps_copies(spark):
+    site = "<div>Our site since 1999</div>"
+    copied = f"<body>{site}<div>A long story<ul><li>with a list</li></ul></div><footer>Read {{0}} times</footer>"
+    article = f"{site}<article><h1>Title</h1><section><div>Its text</div></section></article><footer>{{0}}</footer>"
+    pages = [(i, "http://a/", copied.format(i)) for i in range(12)] + [(i, "http://a/", article.format(i)) for i in range(20, 32)]
+    pages += [(i, "http://a/", f"<body>{site}<div>Page {i}</div>") for i in range(40, 52)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = {r["page_id"]: r["main_text"] for r in extract_main_text(table).collect()}
+    assert {rows[i] for i in range(12)} == {"A long story\nwith a list"}
+    assert {rows[i] for i in range(20, 32)} == {"Title\nIts text"}
+    assert rows[45] == "Page 45"
+
+
 def test_neighbours_reach_recall(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(1500, 16))
