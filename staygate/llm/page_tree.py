@@ -8,20 +8,22 @@ from html import unescape
 
 import xxhash
 
-# Elements that never have content, and those whose content is no text of the page.
+# Elements that never have content, and those whose content is no text of the page: raw ones hold plain
+# characters up to their end tag or the end of the page, hidden ones hold elements.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("script style template noscript title textarea iframe svg math object select".split())
+RAW = frozenset("script style title textarea".split())
+HIDDEN = frozenset("template noscript iframe svg math object select".split())
 # Elements that only mark up words inside a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that end an open element of the named kinds.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
-SCOPES = frozenset("ul ol dl table body article main section div".split())
+SCOPES = HIDDEN | frozenset("ul ol dl table body article main section div".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>" + "|".join(sorted(HIDDEN)) + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<raw>" + "|".join(sorted(RAW)) + r")(?:\s*/>|(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -55,9 +57,14 @@ def text_hash(text: str) -> int:
 
 
 def read_page(html: str) -> Page:
-    """Elements with their source ranges; inline elements are not kept, except links."""
+    """Elements with their source ranges; inline elements are not kept, except links.
+
+    Hidden elements are dropped with all they hold once their end tag is found.  One that is never
+    closed hides nothing.
+    """
     page = Page(html, [Element("html", frozenset(), -1, 0, len(html))])
     elements, runs, opened, at = page.elements, page.runs, [0], 0
+    runs_before: dict[int, int] = {}  # of each hidden element
 
     def close(depth: int, end: int) -> None:
         for element in opened[depth:]:
@@ -77,8 +84,17 @@ def read_page(html: str) -> Page:
             continue
         if token["end"]:
             depth = next((d for d in range(len(opened) - 1, 0, -1) if elements[opened[d]].tag == tag), 0)
-            if depth:
+            if depth and tag in HIDDEN:
+                first = opened[depth]
+                del elements[first:], runs[runs_before[first]:], opened[depth:]
+            elif depth:
                 close(depth, token.end())
+        elif token["attributes"].endswith("/") and (tag in HIDDEN or any(elements[i].tag in HIDDEN for i in opened)):
+            continue
+        elif tag in HIDDEN:
+            elements.append(Element(tag, frozenset(), opened[-1], token.start()))
+            opened.append(len(elements) - 1)
+            runs_before[opened[-1]] = len(runs)
         elif tag != "hr":
             ended = ENDS.get(tag, () if tag in INLINE else ("p",))
             for depth in range(len(opened) - 1, 0, -1):
@@ -91,7 +107,7 @@ def read_page(html: str) -> Page:
                               _NAMES.findall(token["attributes"])).lower())) if "=" in token["attributes"] else frozenset()
             elements.append(Element(tag, names, opened[-1], token.start()))
             opened.append(len(elements) - 1)
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in HIDDEN:
             runs.append((opened[-1], None))
     if at < len(html):
         runs.append((opened[-1], html[at:]))

@@ -7,7 +7,8 @@ import zipfile
 import numpy as np
 from pyarrow import fs
 
-from staygate.llm.main_text import extract_main_text
+from staygate.llm.main_text import extract_main_text, main_text
+from staygate.llm.page_tree import read_page
 from staygate.llm.permutation_index import nearest
 from staygate.llm.warc_zip import central_directory, mark_revisits, read_archives, write_archives
 
@@ -71,6 +72,19 @@ def test_main_text_keeps_copies(spark):
     assert rows[45] == "Page 45"
 
 
+def test_hidden_elements_end_where_they_should():
+    cases = {
+        "a <svg/>b <math />c": "a b c",
+        "a <svg><title/><g><path d='x'/><text>no</text></g><svg>no</svg>no</svg>b": "a b",
+        "<div>a <object data=x>b</div><p>c</p><object>no<p>no</object>": "a b\nc",
+        "<div>a <select class=ad>b</div><p>c": "a b\nc",
+        "<svg-icon></svg-icon>a<title-bar>b</title-bar><p>c": "a\nb\nc",
+        "a<script>'<p>'</script > b<style>no": "a b",
+    }
+    for html, text in cases.items():
+        assert main_text(read_page(html), frozenset()) == text
+
+
 def test_neighbours_reach_recall(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(1500, 16))
