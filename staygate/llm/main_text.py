@@ -74,10 +74,28 @@ def _texts():
     return compute
 
 
-def _main_element(page: Page) -> int:
+def _named_aside(page: Page) -> set[int]:
+    """Elements that class, id or role marks as side matter.
+
+    On the page itself, or on what holds most of its text, words such as 'right-sidebar' tell of the
+    layout instead.  Links and ``SIDE_ELEMENTS`` do not count as text here.
+    """
+    named = {i for i, e in enumerate(page.elements) if e.names & SIDE_NAMES and e.tag not in ("html", "body")}
+    if not named:
+        return named
+    sizes = [0] * len(page.elements)
+    for i, text in page.runs:
+        sizes[i] += len(text.strip()) if text else 0
+    for i in range(len(page.elements) - 1, 0, -1):
+        if page.elements[i].tag != "a" and page.elements[i].tag not in SIDE_ELEMENTS:
+            sizes[page.elements[i].parent] += sizes[i]
+    return {i for i in named if 2 * sizes[i] <= sizes[0]}
+
+
+def _main_element(page: Page, aside: set[int]) -> int:
     """The longest article, else the longest main element, else the whole page."""
     for tag in MAIN_ELEMENTS:
-        if found := [(e.start - e.end, i) for i, e in enumerate(page.elements) if e.tag == tag and not e.names & SIDE_NAMES]:
+        if found := [(e.start - e.end, i) for i, e in enumerate(page.elements) if e.tag == tag and i not in aside]:
             return min(found)[1]
     return 0
 
@@ -92,7 +110,7 @@ def _inside(page: Page, top: int) -> list[bool]:
 
 def template_candidates(page: Page) -> list[int]:
     """Elements that may belong to a template: all but links, what holds the main text and its prose."""
-    main = _main_element(page)
+    main = _main_element(page, _named_aside(page))
     held, above = _inside(page, main), set()
     while main > 0:
         above.add(main)
@@ -108,11 +126,16 @@ def subtree_hashes(page: Page) -> list[int]:
 
 def main_text(page: Page, template: frozenset[int]) -> str:
     """Text of the main element less template subtrees and side matter."""
-    main = _main_element(page)
+    aside = _named_aside(page)
+    main = _main_element(page, aside)
+    # The only article or main element is text of the page, whatever its names.
+    for tag in MAIN_ELEMENTS:
+        if len(found := [i for i, e in enumerate(page.elements) if e.tag == tag]) == 1:
+            aside.discard(found[0])
     kept = _inside(page, main)
     recurring = {i for i in template_candidates(page) if page.digest(page.elements[i]) in template} if template else ()
     for i, element in enumerate(page.elements[1:], 1):
-        side = (element.tag in SIDE_ELEMENTS or element.names & SIDE_NAMES
+        side = (element.tag in SIDE_ELEMENTS or i in aside
                 or element.tag == "header" and page.elements[main].tag != "article")
         if i != main and kept[i] and (i in recurring or side or not kept[element.parent]):
             kept[i] = False

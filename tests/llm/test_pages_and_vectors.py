@@ -85,6 +85,18 @@ def test_hidden_elements_end_where_they_should():
         assert main_text(read_page(html), frozenset()) == text
 
 
+def test_names_of_the_layout_do_not_drop_the_page():
+    cases = {
+        "<html class=no-comments><body class='right-sidebar'><p>Text</p><div class=sidebar>no</div>": "Text",
+        "<nav>Menu</nav><div>Our site</div><article class='post share-enabled'><p>A long text</p><div class=share>no</div></article>": "A long text",
+        "<div>A long line about our site</div><article class='post share-enabled'>Text</article>": "A long line about our site\nText",
+        "<div class='page has-sidebar'><p>A long text</p><div class=related>no</div></div>": "A long text",
+        "<div class=menu><a>A long link</a><a>and another</a></div><div>Text</div>": "Text",
+    }
+    for html, text in cases.items():
+        assert main_text(read_page(html), frozenset()) == text
+
+
 def test_neighbours_reach_recall(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(1500, 16))
