@@ -25,9 +25,15 @@ def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letters, which are in no language."""
+    """Drop documents without any letters, which are in no language; nothing else is rejected.
+
+    If no document has a language label, no language can be told and all documents are kept.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
     rows = docs.select(F.struct("*").alias("row"), "text")
-    found = predict_language(rows, learn_languages(docs))
+    found = predict_language(rows, model)
     return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 import xxhash
 
+from corpus_pipeline import keep_known_languages
 from staygate.llm.decontaminate import find_benchmark, remove_spans
 from staygate.llm.language_id import learn_languages, predict_language
 from staygate.llm.line_dedup import drop_common_lines
@@ -154,3 +155,11 @@ def test_quality_of_held_out_texts(spark):
     rows = by_id(score_quality(docs(spark, [text(""), text("&&&"), None, "", "\n" * 5000]), field))
     assert rows[1]["score"] > 0.9 and rows[2]["score"] < 0.1 and all(0 <= r["score"] <= 1 for r in rows.values())
     assert rows[3]["score"] == rows[4]["score"]
+
+
+def test_documents_without_language_labels_are_kept(spark):
+    schema = "doc_id long, text string, lang string"
+    unlabelled = spark.createDataFrame([(1, "some words", None), (2, "more words", None)], schema)
+    assert keep_known_languages(spark, unlabelled, "").count() == 2
+    labelled = spark.createDataFrame([(1, "some words", "en"), (2, "more words", None), (3, "12 34", None)], schema)
+    assert {r["doc_id"] for r in keep_known_languages(spark, labelled, "").collect()} == {1, 2}
