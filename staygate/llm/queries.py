@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygate.llm.decontaminate import find_benchmark
+from staygate.llm.exact_top_k import highest_scores
 from staygate.llm.language_id import held_out, learn_languages, predict_language
 from staygate.llm.line_dedup import drop_common_lines
 from staygate.llm.line_quality import learn_quality, score_quality
 from staygate.llm.main_text import extract_main_text
 from staygate.llm.permutation_index import nearest
+from staygate.llm.ranked_search import rank_documents
 from staygate.llm.sampled_pieces import sample_pieces
 from staygate.llm.simhash import near_duplicates
 from staygate.llm.token_counts import count_tokens
@@ -108,3 +110,39 @@ def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (sampled.select("doc_id", lossless.alias("lossless"), F.posexplode("segmentations"))
             .select("doc_id", (F.col("pos") + 1).alias("sample"), F.size("col.pieces").alias("n_pieces"),
                     "col.pieces", "col.log_prob", "col.log_inclusion", "lossless"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return rank_documents(docs, read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def vector_top_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others, in whole numbers."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return highest_scores(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
+# --- result statements (DuckDB SQL) ----------------------------------------------------------
+
+BENCHMARK_SEARCH_SQL = r"""
+WITH d AS (SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                                    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM documents),
+b AS (SELECT DISTINCT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                                         '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM benchmark),
+p AS (SELECT doc_id, term, count(*) AS tf FROM d GROUP BY ALL),
+lengths AS (SELECT doc_id, count(*) AS n FROM d GROUP BY 1),
+c AS (SELECT count(*) AS docs, sum(n)::BIGINT AS words FROM lengths),
+w AS (SELECT term, floor(1000 * ln((2 * docs + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS weight FROM p, c GROUP BY term, docs),
+s AS (SELECT item_id, doc_id, sum(weight * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * docs) // words))))::BIGINT AS score
+      FROM b JOIN w USING (term) JOIN p USING (term) JOIN lengths USING (doc_id), c GROUP BY 1, 2)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM s WHERE score > 0 QUALIFY rank <= 10"""
+
+VECTOR_TOP_SCORES_SQL = """
+WITH v AS (SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector FROM embeddings
+           WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0)
+SELECT q.vec_id AS query_id, row_number() OVER (PARTITION BY q.vec_id ORDER BY list_inner_product(q.vector, v.vector) DESC, v.vec_id) AS rank,
+       v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+FROM v AS q JOIN v ON q.vec_id <> v.vec_id WHERE q.vec_id % 100 = 0 QUALIFY rank <= 10"""

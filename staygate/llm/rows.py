@@ -18,10 +18,10 @@ def add_columns(df: DataFrame, inputs: list[str], added: str,
 
     ``start`` runs once per task and returns the function that turns one slice of the input
     columns (as Python lists) into the added Arrow arrays.  A column of ``df`` that has the name
-    of an added one is replaced, as ``withColumn`` would do.  Rows never leave their partition.
+    of an added one, in any case, is replaced, as ``withColumn`` would do.  Rows never leave their partition.
     """
     new = StructType.fromDDL(added)
-    source = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in new.names])
+    source = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in map(str.lower, new.names)])
     schema = StructType(source.schema.fields + new.fields)
     at = [source.columns.index(c) for c in inputs]
     names = schema.names
