@@ -58,9 +58,9 @@ class Windows:
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str, size: int) -> Iterator[Windows]:
-    """The benchmark's windows in blocks of bounded size; items without words or id have none."""
+    """The benchmark's windows in blocks of bounded size; items without words have none."""
     block, words_held = [], 0
-    for item, text in benchmark.select(item_col, text_col).filter(F.col(item_col).isNotNull()).toLocalIterator():
+    for item, text in benchmark.select(item_col, text_col).toLocalIterator():
         if words := split_words(text):
             block.append((item, words))
             words_held += len(words)
@@ -76,7 +76,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
 
     A window is ``window_words`` consecutive words of an item, or all words of a shorter item.
     hit_spans holds the merged word ranges [first, last] that occurrences of windows cover, and
-    hit_items the sorted distinct ids (as strings) of items with an occurring window.  Null and
+    hit_items the sorted distinct ids (as strings) of items with an occurring window; items without an id hit words all the same.  Null and
     empty texts have no words and no hits; an empty benchmark hits nothing.
     """
     item = F.col(f"`{item_col}`").cast("string").alias("item")
@@ -94,7 +94,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
 
 def _search_block(docs: DataFrame, windows: Windows, text_col: str, earlier: bool) -> DataFrame:
     added = StructType.fromDDL("n_words long, hit_spans array<struct<first:long,last:long>>, hit_items array<string>")
-    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added.names])
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added.names])
     source = docs if earlier else kept
     schema = StructType(kept.schema.fields + added.fields)
     kept_names, names = kept.columns, schema.names
@@ -171,7 +171,7 @@ def search_shard(texts: list[np.ndarray], windows: Windows) -> tuple[list[list[t
     for doc, w in pairs.T.tolist():
         hit.setdefault(doc, set()).update(windows.item_of[windows.first_item[w]:windows.first_item[w + 1]].tolist())
     for doc, at in hit.items():
-        items[doc] = sorted({windows.items[i] for i in at})
+        items[doc] = sorted({windows.items[i] for i in at} - {None})
     return spans, items
 
 

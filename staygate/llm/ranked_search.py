@@ -69,7 +69,9 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str
     blocks = max(1, math.ceil(asked.count() / BLOCK_TERMS))
     asking = (asked.groupBy(F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"), "term")
               .agg(F.collect_list(F.struct("query")).alias("asking")))
-    weighted = asking.join(frequencies, "term").withColumn("weight", _weight(documents, F.col("df")))
+    (asking.join(frequencies, "term").withColumn("weight", _weight(documents, F.col("df")))
+     .write.parquet(f"{folder}/weighted"))
+    weighted = spark.read.parquet(f"{folder}/weighted")
 
     def search(group: pa.Table) -> pa.Table:
         return search_shard(group, documents, words, k)

@@ -33,5 +33,7 @@ def add_columns(df: DataFrame, inputs: list[str], added: str,
                 part = batch.slice(first, SLICE_ROWS)
                 arrays = compute(*[part.column(i).to_pylist() for i in at])
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=names)
+        # The worker process stays for other tasks and would keep this memory.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)

@@ -25,7 +25,9 @@ from sentencepiece import sentencepiece_model_pb2
 from staygate.llm.rows import add_columns
 from staygate.llm.token_counts import SPACE_MARK, split_words
 
-REMEMBERED_WORDS = 240_000
+# Lattices of known words may take so many bytes; twenty for an edge.
+REMEMBERED_BYTES = 60 << 20
+EDGE_BYTES = 20
 WORDS_AT_ONCE = 4_096
 SLOT_BITS = 19
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -133,8 +135,8 @@ class WordLattices:
         self.piece, self.next = Growing(np.int32), Growing(np.int32)
 
     def add(self, words: set[str]) -> None:
-        """Make the lattices of these words known; forgets all others when there are too many."""
-        if len(self.starts) > REMEMBERED_WORDS:
+        """Make the lattices of these words known; forgets all others when they take too much memory."""
+        if self.piece.size * EDGE_BYTES > REMEMBERED_BYTES:
             self.clear()
         new = list(words.difference(self.starts))
         for first in range(0, len(new), WORDS_AT_ONCE):
@@ -242,7 +244,10 @@ class Growing:
     def extend(self, values) -> None:
         end = self.size + len(values)
         if end > len(self._held):
-            self._held = np.concatenate([self._held, np.empty(2 * end - len(self._held), self._held.dtype)])
+            # Memory that is not written to is not taken, so only the values are copied.
+            held = np.empty(end + end // 2, self._held.dtype)
+            held[:self.size] = self._held[:self.size]
+            self._held = held
         self._held[self.size:end] = values
         self.size, self.values = end, self._held[:end]
 

@@ -126,7 +126,8 @@ def test_benchmark_passages_are_found_and_cut(spark):
     found = find_benchmark(docs(spark, texts), benchmark)
     rows = by_id(found)
     spans = {i: [tuple(s) for s in r["hit_spans"]] for i, r in rows.items()}
-    assert spans == {1: [(1, 11)], 2: [(1, 2)], 3: [], 4: [], 5: [], 6: [], 7: [(0, 12), (14, 26)]}
+    assert spans == {1: [(1, 11)], 2: [(1, 2)], 3: [], 4: [], 5: [], 6: [(0, 1)], 7: [(0, 12), (14, 26)]}
+    assert rows[6]["hit_items"] == []  # an item without an id
     assert rows[7]["hit_items"] == ["1", "10"] and rows[4]["n_words"] == 0
     cut = by_id(remove_spans(found))
     assert [cut[i]["text"] for i in (1, 2, 3, 4)] == ["Before. ! After", "so ; tiny", texts[2], None]
