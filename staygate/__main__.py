@@ -4,6 +4,10 @@ Commands:
 
 * ``load FEED PATH --load-date D --warehouse DIR [--mode append|replace|replace_file]``: validate, quarantine
   and load one landed file (or folder) for an explicit load date.
+* ``run FEED PATH --warehouse DIR``: process landed files from start to end: load them as above, dated by
+  their names and replacing earlier runs, write the transformed rows, archive the raw lines, and
+  print a line for each file.
+* ``compact FEED --warehouse DIR``: merge the small files that loads leave behind.
 * ``ingest FEED LANDING_DIR --warehouse DIR --checkpoint DIR``: load every newly landed
   ``<feed>-*.csv`` file once, then stop (run it on a schedule, or with ``--continuous``).
 * ``register-dimensions ROOT --database NAME``: register the seven CSV dimension tables.
@@ -41,6 +45,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--load-date", required=True)
     p.add_argument("--warehouse", required=True)
     p.add_argument("--mode", choices=["append", "replace", "replace_file"], default="append")
+    p = sub.add_parser("run")
+    p.add_argument("feed", choices=sorted(FEEDS))
+    p.add_argument("path")
+    p.add_argument("--warehouse", required=True)
+    p = sub.add_parser("compact")
+    p.add_argument("feed", choices=sorted(FEEDS))
+    p.add_argument("--warehouse", required=True)
     p = sub.add_parser("ingest")
     p.add_argument("feed", choices=sorted(FEEDS))
     p.add_argument("landing_dir")
@@ -65,6 +76,15 @@ def main(argv: list[str] | None = None) -> int:
         res = Warehouse(spark, args.warehouse).load_file(FEEDS[args.feed], args.path,
                                                          args.load_date, mode=args.mode)
         print(res.counts)
+    elif args.command == "run":
+        from staygate.sinks.warehouse import Warehouse
+        from staygate.sources.raw_lines import read_raw_lines
+        runs = Warehouse(spark, args.warehouse).run_files(FEEDS[args.feed], read_raw_lines(spark, args.path))
+        for row in runs.toLocalIterator():
+            print(row.asDict())
+    elif args.command == "compact":
+        from staygate.sinks.warehouse import Warehouse
+        Warehouse(spark, args.warehouse).compact(FEEDS[args.feed])
     elif args.command == "ingest":
         from staygate.sinks.warehouse import Warehouse
         from staygate.streaming.landed import ingest

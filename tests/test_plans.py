@@ -53,3 +53,7 @@ def test_command_line_load(spark, capsys):
     assert main(["load", "bookings", path, "--load-date", "2024-02-01", "--warehouse", root,
                  "--mode", "replace"]) == 0
     assert Warehouse(spark, root).read_fact(BOOKINGS).count() == 3
+    assert main(["run", "bookings", path, "--warehouse", root]) == 0
+    assert "'archived_lines': 11" in capsys.readouterr().out
+    assert main(["compact", "bookings", "--warehouse", root]) == 0
+    assert len(Warehouse(spark, root).tables(BOOKINGS).files("facts")) == 1
