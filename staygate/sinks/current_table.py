@@ -43,7 +43,7 @@ class CurrentTable:
             BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)))
         latest = latest_versions(rows, self.key, self.order)
         if not self._exists():
-            latest.write.partitionBy(BUCKET).parquet(self.path)
+            latest.repartition(BUCKET).write.partitionBy(BUCKET).parquet(self.path)
             return
         stored = self.spark.read.parquet(self.path)
         known = stored.select(self.key)
@@ -56,5 +56,5 @@ class CurrentTable:
             stored.join(touched, BUCKET, "left_semi").select(*in_touched.columns).unionByName(in_touched),
             self.key, self.order).checkpoint()
         with dynamic_overwrite(rewritten.sparkSession):
-            rewritten.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-        elsewhere.write.mode("append").partitionBy(BUCKET).parquet(self.path)
+            rewritten.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        elsewhere.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(self.path)

@@ -10,144 +10,81 @@ from staygate.feeds import BOOKINGS, PAYMENTS
 from staygate.functions import rules as R
 from staygate.functions.times import utc_date
 from staygate.operators.current import agreed_attributes
-from staygate.streaming.landed import landed_stream, read_batches, write_batches
-
-
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-
-
-# Version columns in the order that decides the current version (greatest wins), as in
-# staygate.operators.current.current_bookings: landed_at, price, guest count, then the rest.
-_VERSION_COLS = ["landed_at", "price", "no_of_guests", "listing_id", "guest_id", "booking_date",
-                 "check_in_time", "check_out_time", "feed_file"]
-_STATE_SCHEMA = ("landed_at long, price double, no_of_guests int, listing_id string, "
-                 "guest_id string, booking_date long, check_in_time long, check_out_time long, "
-                 "feed_file string")
-DELTA_SCHEMA = "booking_id string, listing_id string, n long, revenue double, priced long"
-
-
-def _version_key(v: tuple) -> tuple:
-    """Sort key of a version: NaN price greatest, NULL lowest, as Spark orders structs."""
-    landed, price, guests, *rest = v
-    pk = (1, 0.0) if price != price else (0, price)
-    return (landed, pk, (0, 0) if guests is None else (1, int(guests)),
-            tuple((0, "") if x is None else (1, x) for x in rest))
-
-
-_INTEGRAL = {0, 2, 5, 6, 7}   # positions of long/int state fields
-
-
-def _clean_version(v: tuple) -> tuple:
-    """Pandas hands nullable integers over as floats with NaN for NULL; restore exact ints."""
-    out = []
-    for i, x in enumerate(v):
-        if x is None or (i != 1 and isinstance(x, float) and x != x):
-            out.append(None)
-        elif i in _INTEGRAL:
-            out.append(int(x))
-        else:
-            out.append(x)
-    return tuple(out)
-
-
-def _contribution(v: tuple, sign: int) -> dict:
-    price = v[1]
-    finite = price == price
-    return {"listing_id": v[3], "n": sign, "revenue": sign * price if finite else 0.0,
-            "priced": sign if finite else 0}
-
-
-def _apply_versions(key, batches, state):
-    """Keep the current version of one booking in state; emit a retraction of the old version
-    and the new version's contribution whenever a newer version arrives."""
-    import pandas as pd
-
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        for v in pdf[_VERSION_COLS].itertuples(index=False, name=None):
-            v = _clean_version(v)
-            if best is None or _version_key(v) > _version_key(best):
-                best = v
-    if best is None or best == old:
-        return
-    state.update(best)
-    rows = ([_contribution(old, -1)] if old is not None else []) + [_contribution(best, 1)]
-    out = pd.DataFrame(rows)
-    out.insert(0, "booking_id", key[0])
-    yield out[["booking_id", "listing_id", "n", "revenue", "priced"]]
-
-
-def revenue_deltas_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
-                          checkpoint_dir: str, available_now: bool = True,
-                          files_per_batch: int = 1) -> StreamingQuery:
-    """Per booking id, keep its current accepted version in the state store (durable in the
-    checkpoint) and append signed (listing, bookings, revenue) deltas when it changes.
-
-    Work per micro-batch is proportional to the batch, whatever the number of bookings held in
-    state; a correction moves a booking from its old listing to the new one, never counting it
-    twice.
+from staygate.streaming.landed import landed_stream, read_batches, start_batches, write_batches
+
+
+# Columns of a booking's version in the order that decides which is current (the greatest), as in
+# staygate.operators.current.current_bookings.
+_VERSION = ["landed_at", "price", "no_of_guests", "listing_id", "guest_id", "booking_date",
+            "check_in_time", "check_out_time", "feed_file"]
+
+
+def current_versions(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
+                     available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Keep the current accepted version of each booking as files land.
+
+    The greatest version so far is kept in the stream's state, and each micro-batch writes the bookings that
+    it has rows of.  Work per micro-batch follows the batch, whatever the number of bookings.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    passing = ~R.any_fired([r for _, r in BOOKINGS.rules()])
-    rows = landed_stream(spark, BOOKINGS, landing_dir, files_per_batch).filter(passing).select(
-        "booking_id", F.unix_micros("landed_at").alias("landed_at"), "price", "no_of_guests",
-        "listing_id", "guest_id", F.unix_micros("booking_date").alias("booking_date"),
-        F.unix_micros("check_in_time").alias("check_in_time"),
-        F.unix_micros("check_out_time").alias("check_out_time"), "feed_file")
-    deltas = rows.groupBy("booking_id").applyInPandasWithState(
-        _apply_versions, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.format("parquet").option("path", sink_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    return _trigger(writer, available_now).start()
-
-
-def revenue_by_city(deltas: DataFrame, listings: DataFrame) -> DataFrame:
-    """Current bookings and revenue (NaN prices left out of the sum) per agreed city of the
-    listing, from the signed deltas; deltas are summed per listing before the join."""
-    per = deltas.groupBy("listing_id").agg(F.sum("n").alias("n"), F.sum("revenue").alias("r"),
-                                           F.sum("priced").alias("p"))
+    accepted = landed_stream(spark, BOOKINGS, landing_dir, files_per_batch).filter(
+        ~R.any_fired([r for _, r in BOOKINGS.rules()]))
+    versions = accepted.groupBy("booking_id").agg(F.max(F.struct(*_VERSION)).alias("version"))
+    return write_batches(versions, lambda batch: batch, sink_dir, checkpoint_dir, available_now, output_mode="update")
+
+
+def revenue_by_city(versions: DataFrame, listings: DataFrame) -> DataFrame:
+    """Current bookings and revenue (NaN prices left out of the sum) per agreed city of the listing, from the
+    versions that ``current_versions`` has written; summed per listing before the join."""
+    current = versions.groupBy("booking_id").agg(F.max("version").alias("version")).select("version.*")
+    per = current.groupBy("listing_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(~F.isnan("price"), F.col("price"))).alias("r"))
     city = agreed_attributes(listings, "listingId", ["cityId"]).withColumnRenamed("listingId", "listing_id")
-    out = (per.join(city, "listing_id", "left").groupBy("cityId")
-           .agg(F.sum("n").cast("long").alias("bookings"), F.sum("r").alias("r"),
-                F.sum("p").alias("p")))
-    return (out.filter(F.col("bookings") > 0)
-            .select("cityId", "bookings", F.when(F.col("p") > 0, F.col("r")).alias("revenue")))
+    return per.join(city, "listing_id", "left").groupBy("cityId").agg(F.sum("n").alias("bookings"), F.sum("r").alias("revenue"))
 
 
 MATCH_WINDOW_DAYS = 60
-BACKFILL = "400 days"
 
 
 def payment_booking_matches(spark: SparkSession, booking_landing: str, payment_landing: str,
                             sink_dir: str, checkpoint_dir: str, window_days: int = MATCH_WINDOW_DAYS,
-                            available_now: bool = True, files_per_batch: int = 1,
-                            backfill: str = BACKFILL) -> StreamingQuery:
-    """Stream-stream join of accepted payments and accepted bookings with the same booking id whose
-    files landed at most ``window_days`` apart; read the pairs with ``read_batches``.
+                            available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Match accepted payments with accepted bookings of the same booking id whose files landed at most
+    ``window_days`` apart, whichever comes first; read the pairs with ``read_matches``.
 
-    Rows are kept in state until no file dated up to ``backfill`` before the newest can match them.
-    All pairs of two files arise in one micro-batch, where exact repeats of either row are removed.
+    Rows are stored by the month in which they landed, and a micro-batch is joined with the months within
+    reach of its own.  Nothing is held in memory between batches, so a file matches however late it comes.
     """
     def accepted(feed, landing, side):
-        rows = landed_stream(spark, feed, landing, files_per_batch).withWatermark("landed_at", backfill)
-        return rows.filter(~R.any_fired([r for _, r in feed.rules()])).select(
-            F.struct("*").alias(side), F.col("booking_id").alias(f"{side}_id"), F.col("landed_at").alias(f"{side}_landed"))
-
-    def pairs(batch: DataFrame) -> DataFrame:
-        return batch.select("payment", "booking").distinct().select(
+        rows = landed_stream(spark, feed, landing, files_per_batch).filter(~R.any_fired([r for _, r in feed.rules()]))
+        return rows.select("booking_id", "landed_at", F.struct("*").alias(side))
+
+    def match(batch: DataFrame, number: int) -> None:
+        month = F.year("landed_at") * 12 + F.month("landed_at")
+        (batch.distinct().withColumn("month", month).hint("rebalance", "month")
+         .write.mode("overwrite").partitionBy("month").parquet(f"{sink_dir}/rows/batch={number}"))
+        session = batch.sparkSession
+        stored = session.read.schema(f"{ddl}, batch int, month int").parquet(f"{sink_dir}/rows").filter(F.col("batch") <= number)
+        first, last = stored.filter(F.col("batch") == number).agg(F.min("month"), F.max("month")).first()
+        reach = window_days // 28 + 1
+        near = stored.filter(F.col("month").between((first or 0) - reach, (last or 0) + reach))
+        payments, bookings = (near.filter(F.col(side).isNotNull()).select("booking_id", side, F.struct("landed_at", "batch").alias(f"{side}_at"))
+                              for side in ("payment", "booking"))
+        window = F.expr(f"INTERVAL {window_days} DAYS")
+        apart = F.col("payment_at.landed_at").between(F.col("booking_at.landed_at") - window, F.col("booking_at.landed_at") + window)
+        new = (F.col("payment_at.batch") == number) | (F.col("booking_at.batch") == number)
+        (payments.join(bookings, "booking_id").filter(apart & new).select(
             "payment.payment_id", "payment.booking_id", "payment.amount", "booking.price",
-            F.datediff(utc_date("payment.landed_at"), utc_date("booking.landed_at")).alias("lag_days"))
-
-    window = F.expr(f"INTERVAL {window_days} DAYS")
-    joined = accepted(PAYMENTS, payment_landing, "payment").join(
-        accepted(BOOKINGS, booking_landing, "booking"),
-        (F.col("payment_id") == F.col("booking_id"))
-        & (F.col("payment_landed") >= F.col("booking_landed") - window)
-        & (F.col("payment_landed") <= F.col("booking_landed") + window))
-    return write_batches(joined, pairs, sink_dir, checkpoint_dir, available_now)
+            F.datediff(utc_date("payment_at.landed_at"), utc_date("booking_at.landed_at")).alias("lag_days"))
+         .write.mode("overwrite").parquet(f"{sink_dir}/matches/batch={number}"))
+
+    both = accepted(PAYMENTS, payment_landing, "payment").unionByName(
+        accepted(BOOKINGS, booking_landing, "booking"), allowMissingColumns=True)
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in both.schema)
+    return start_batches(both, match, checkpoint_dir, available_now)
+
+
+def read_matches(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """All pairs found by :func:`payment_booking_matches`."""
+    return read_batches(spark, f"{sink_dir}/matches")
 
 
 LATENESS_DAYS = 30
