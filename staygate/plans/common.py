@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staygate.feeds import BOOKINGS
 from staygate.operators.current import agreed_attributes, current_bookings
 from staygate.sources.tables import read_table
 
 
 def bookings_now(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Accepted bookings, latest landed version of each booking id; all columns, or those named
-    beside the id, landing time, price and guest count."""
-    return current_bookings(read_table(spark, tables_dir, "booking_feed"), columns)
+    """Accepted bookings, latest landed version of each booking id, with the feed's columns and the landing
+    time, or with those named beside the id, landing time, price and guest count.  The long name of the
+    landed file is never shuffled."""
+    return current_bookings(read_table(spark, tables_dir, "booking_feed"), BOOKINGS.columns[1:] if columns is None else columns)
 
 
 def listing_attrs(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
