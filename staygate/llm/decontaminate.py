@@ -24,7 +24,7 @@ from staygate.llm.fm_index import FMIndex
 from staygate.llm.rows import SLICE_ROWS, add_columns
 from staygate.session import ensure_checkpoint_dir
 
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 1_000_000
 SHARD_ROWS = 10_000
 
@@ -44,17 +44,18 @@ class Windows:
     def __init__(self, items: list[tuple[object, list[bytes]]], size: int):
         self.vocabulary: dict[bytes, int] = {}
         self.items = [item for item, _ in items]
-        places: dict[tuple[int, ...], set[int]] = {}
+        windows, owners = [np.zeros((0, size), np.int32)], [np.zeros(0, np.int64)]
         for at, (_, words) in enumerate(items):
-            ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
-            for first in range(max(1, len(ids) - size + 1)):
-                places.setdefault(tuple(ids[first:first + size]), set()).add(at)
-        self.lengths = np.array([len(w) for w in places], np.int64)
-        self.patterns = np.zeros((len(places), size), np.int32)
-        for row, window in enumerate(places):
-            self.patterns[row, size - len(window):] = window
-        self.first_item = np.r_[0, np.cumsum([len(x) for x in places.values()], dtype=np.int64)]
-        self.item_of = np.array([i for x in places.values() for i in sorted(x)], np.int64)
+            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32)
+            # A shorter item is one window with zeros before it.
+            padded = np.r_[np.zeros(max(0, size - len(ids)), np.int32), ids]
+            windows.append(np.lib.stride_tricks.sliding_window_view(padded, size))
+            owners.append(np.full(len(windows[-1]), at))
+        self.patterns, window = np.unique(np.concatenate(windows), axis=0, return_inverse=True)
+        self.lengths = (self.patterns > 0).sum(axis=1)
+        owned = np.unique(np.stack([window.ravel(), np.concatenate(owners)]), axis=1)
+        self.first_item = np.searchsorted(owned[0], np.arange(len(self.patterns) + 1))
+        self.item_of = owned[1]
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str, size: int) -> Iterator[Windows]:

@@ -1,9 +1,9 @@
 """Removal of long lines that many documents share.
 
 Lines are exploded, normalised and hashed; the number of distinct documents per hash decides which
-lines go, and the rest are put together again in their order.  A document contributes each of its
-long lines once, so counting rows counts documents and the count combines map-side, however common
-a line is.  Everything runs in the JVM.
+lines go, and the rest are put together again by position.  For the count a document contributes each
+of its long lines once, so counting rows counts documents and combines map-side, however common
+a line is.  Everything runs in the JVM, in time that grows in proportion with a document's lines.
 """
 
 from __future__ import annotations
@@ -35,29 +35,28 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A null or empty text is one empty line and comes back empty.  ``id_col`` is unique; a document
     with a null id neither counts nor loses lines.
     """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    found = docs.select(F.col(id_col).alias("_id"), F.explode(_long_hashes(lines, min_length))
-                        .alias("_hash")).filter(F.col("_id").isNotNull())
-    common = (found.groupBy("_hash")
-              .agg(F.count(F.lit(1)).alias("_documents"), F.max("_id").alias("_keeper"))
-              .filter(F.col("_documents") >= min_documents))
-    lost = (found.join(common, "_hash").filter(F.col("_id") != F.col("_keeper"))
-            .groupBy("_id").agg(F.collect_list("_hash").alias("_lost")))
-
-    joined = docs.join(lost, F.col(id_col) == F.col("_id"), "left")
-    kept = F.when(F.col("_lost").isNull(), lines).otherwise(F.filter(
-        lines, lambda line: ~(_is_long(line_key(line), min_length)
-                              & F.array_contains("_lost", line_hash(line_key(line))))))
-    result = {"n_lines": F.size(lines).cast("long"),
-              "n_dropped": (F.size(lines) - F.size(kept)).cast("long"),
-              text_col: F.array_join(kept, "\n")}
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c not in result],
-                         *[column.alias(name) for name, column in result.items()])
-
-
-def _long_hashes(lines: Column, min_length: int) -> Column:
-    keys = F.filter(F.transform(lines, line_key), lambda key: _is_long(key, min_length))
-    return F.array_distinct(F.transform(keys, line_hash))
+    lines = F.split(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), "\n", -1)
+    own = docs.select(F.col(f"`{id_col}`").alias("id"), lines.alias("lines")).filter(F.col("id").isNotNull())
+    once = own.select("id", F.explode(F.array_distinct(F.transform("lines", line_key))).alias("key"))
+    common = (once.filter(_is_long(F.col("key"), min_length)).groupBy(line_hash(F.col("key")).alias("hash"))
+              .agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("keeper"))
+              .filter(F.col("documents") >= min_documents))
+    placed = own.select("id", F.posexplode("lines").alias("place", "line")).select("id", "place", line_key(F.col("line")).alias("key"))
+    lost = (placed.filter(_is_long(F.col("key"), min_length)).select("id", "place", line_hash(F.col("key")).alias("hash"))
+            .join(common, "hash").filter(F.col("id") != F.col("keeper"))
+            .groupBy("id").agg(F.collect_list("place").alias("lost")))
+
+    # The other columns travel as one, so that no name of theirs can clash.
+    results = {text_col.lower(), "n_lines", "n_dropped"}
+    others = [c for c in docs.columns if c.lower() not in results]
+    whole = docs.select(F.col(f"`{id_col}`").alias("id"), F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"), lines.alias("lines"))
+    joined = whole.join(lost, "id", "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("lost"))
+    kept = F.when(F.col("lost").isNull(), F.col("lines")).otherwise(F.transform(places, lambda place: F.col("lines")[place]))
+    done = joined.select("others", F.size("lines").cast("long").alias("total"),
+                         F.coalesce(F.size("lost"), F.lit(0)).cast("long").alias("dropped"), F.array_join(kept, "\n").alias("text"))
+    return done.select(*[F.col("others")[c].alias(c) for c in others], F.col("total").alias("n_lines"),
+                       F.col("dropped").alias("n_dropped"), F.col("text").alias(text_col))
 
 
 def _is_long(key: Column, min_length: int) -> Column:

@@ -5,8 +5,8 @@ keeps, for every pivot, an inverted file of the vectors that have it among their
 place in their order.  A query reads the files of its own nearest pivots, sums up how far each
 vector's places differ from its own (Spearman's footrule, with absent pivots counted as last), and
 reranks vectors by exact inner product, those with the least sums first.  It begins with a ``share``
-of the shard and doubles it until neither the second half nor every fourth vector of the rest adds
-to the best, so a large group of vectors whose sums hardly differ is read as far as it matters.
+of the shard and doubles what it has read until the new half adds next to nothing to the best, and a
+sample of the rest adds nothing, so a large group of vectors whose sums hardly differ is read as far as it matters.
 Equal vectors are indexed once.
 
 Vectors are dealt to shards of about ``SHARD_ROWS`` rows and queries to blocks of ``QUERY_ROWS``, and one
@@ -27,12 +27,15 @@ SHARD_ROWS = 8_192
 QUERY_ROWS = 4_096
 PIVOTS = 128
 SEED = 7
-# Reranking ends when so many best vectors, or k if that is more, stay the same.
+# Reranking watches so many best vectors, or k if that is more, and ends when at most this part of them is new.
 WATCHED = 20
+SETTLED = 0.05
+# Every so many-th vector of the rest is sampled.
+SAMPLED = 4
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
-            vector_col: str = "embedding", pivots: int = PIVOTS, posted: int = 64, share: float = 0.1) -> DataFrame:
+            vector_col: str = "embedding", pivots: int = PIVOTS, posted: int = 64, share: float = 0.05) -> DataFrame:
     """(query_id, rank, <id_col>, score): the ``k`` nearest found for every query, best first.
 
     ``queries`` has the columns of ``vectors``; a query's own id is no candidate.  Score is the
@@ -116,7 +119,7 @@ class ShardIndex:
         return places
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> list[list[dict]]:
-        begin = max(10 * k, math.ceil(share * len(self.vectors)))
+        begin = max(5 * k, math.ceil(share * len(self.vectors)))
         results = []
         for own, query, places in zip(ids.tolist(), queries, self.places(queries)):
             own_files = np.flatnonzero(places < self.posted)
@@ -132,18 +135,20 @@ class ShardIndex:
     def rerank(self, query: np.ndarray, order: np.ndarray, begin: int, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` best vectors and their scores, read in the given order until they settle.
 
-        Where the order says nothing, each of the best is in the second half with even odds.  The
-        sample of the rest finds what stands behind a large group of alike vectors.
+        What is read doubles each time.  Where the order says nothing, as within a large group of alike
+        vectors, each of the best is among the new half with even odds, so reading goes on to the group's end.
+        A sample of the rest then finds what stands behind such a group.
         """
         best, scores, read, sampling = order[:0], np.empty(0), 0, False
         while len(order):
-            part = slice(None, None, 4) if sampling else slice(read or begin)
+            part = slice(None, None, SAMPLED) if sampling else slice(read or begin)
             seen = np.concatenate([best, order[part]])
             # Summed row by row: a matrix product rounds by a row's place, which would break ties.
             scores = np.concatenate([scores, (self.vectors[order[part]] * query).sum(axis=1)])
             top = np.flatnonzero(scores >= np.partition(scores, -count)[-count]) if len(seen) > count else np.arange(len(seen))
             top = top[np.lexsort((seen[top], -scores[top]))][:count]
-            settled = read > 0 and top.max() < len(best)
+            added = (top >= len(best)).sum()
+            settled = read > 0 and added <= (0 if sampling else SETTLED * count)
             read += len(seen) - len(best)
             best, scores, order = seen[top], scores[top], np.delete(order, part)
             if settled and sampling:

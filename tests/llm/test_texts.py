@@ -11,7 +11,7 @@ import xxhash
 
 from corpus_pipeline import keep_known_languages
 from staygate.llm.decontaminate import find_benchmark, remove_spans
-from staygate.llm.language_id import learn_languages, predict_language
+from staygate.llm.language_id import byte_runs, learn_languages, predict_language
 from staygate.llm.line_dedup import drop_common_lines
 from staygate.llm.line_quality import learn_quality, score_quality
 from staygate.llm.sampled_pieces import sample_pieces, sample_texts, WordLattices, Vocabulary
@@ -92,6 +92,26 @@ def test_common_lines_stay_in_one_document(spark):
     assert drop_common_lines(docs(spark, [])).count() == 0
 
 
+def test_common_lines_equal_brute_force(spark):
+    random = np.random.default_rng(4)
+    pool = [f"{'  ' * (i % 2)}{LONG} {i // 2}" for i in range(40)] + ["", "short", LONG[:39], LONG[:40], "\x0b" + LONG[:40].upper()]
+    texts = ["\n".join(random.choice(pool, int(random.integers(1, 12)))) for _ in range(60)] + [None, "\n\n", "\n".join(pool * 500)]
+    key = lambda line: line.strip(" \t\n\x0b\f\r").lower()
+    holders = {}
+    for i, text in enumerate(texts, 1):
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    stays = lambda i, k: len(k) < 40 or len(holders[k]) < 5 or max(holders[k]) == i
+    # Further columns with names that the work itself could use.
+    clashing = docs(spark, texts).selectExpr("doc_id", "text", "1 AS id", "2 AS _id", "3 AS N_LINES", "4 AS lines", "5 AS lost", "6 AS hash")
+    rows = by_id(drop_common_lines(clashing))
+    for i, text in enumerate(texts, 1):
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if stays(i, key(line))]
+        assert (rows[i]["text"], rows[i]["n_lines"], rows[i]["n_dropped"]) == ("\n".join(kept), len(lines), len(lines) - len(kept))
+        assert (rows[i]["id"], rows[i]["_id"], rows[i]["lost"]) == (1, 2, 5)
+
+
 def test_simhash_groups_equal_brute_force(spark):
     random = np.random.default_rng(3)
     base = [" ".join(random.choice(list("abcdefghij"), 4)) + " tail" for _ in range(60)]
@@ -134,6 +154,49 @@ def test_benchmark_passages_are_found_and_cut(spark):
     assert all(r["hit_spans"] == [] for r in find_benchmark(docs(spark, texts), benchmark.limit(0)).collect())
 
 
+def test_benchmark_hits_equal_brute_force(spark):
+    random = np.random.default_rng(8)
+    draw = lambda n: " ".join(random.choice(["a", "B", "c"], n))
+    items = [(i, draw(n)) for i, n in enumerate([1, 2, 3, 4, 5, 6, 7, 9, 12, 12, 0, 3])]
+    texts = [draw(int(n)) for n in random.integers(0, 60, 50)]
+    rows = by_id(find_benchmark(docs(spark, texts), spark.createDataFrame(items[3:], "item_id int, text string"), window_words=4))
+    for i, text in enumerate(texts, 1):
+        words, hit, found = text.lower().split(), set(), set()
+        for item, passage in items[3:]:
+            passage = passage.lower().split()
+            for window in {tuple(passage[j:j + 4]) for j in range(max(1, len(passage) - 3))} - {()}:
+                for at in range(len(words) - len(window) + 1):
+                    if tuple(words[at:at + len(window)]) == window:
+                        hit |= set(range(at, at + len(window)))
+                        found.add(str(item))
+        assert {w for s in rows[i]["hit_spans"] for w in range(s["first"], s["last"] + 1)} == hit
+        assert rows[i]["hit_items"] == sorted(found)
+
+
+def test_code_lengths_equal_those_of_plain_counts(spark):
+    texts = {"a": "Überall abba, cabal 中文 abba", "b": "баобаб и баба abc"}
+    model = learn_languages(spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts.items())],
+                                                  "doc_id long, text string, lang string"))
+    counts = {lang: Counter() for lang in texts}
+    for lang, text in texts.items():
+        data = b"   " + text.lower().encode()
+        for i in range(3, len(data)):
+            counts[lang].update((data[i - n:i], data[i]) for n in range(4))
+
+    def bits(lang, context, byte):
+        followers = {b: n for (c, b), n in counts[lang].items() if c == context}
+        whole = sum(followers.values()) + len(followers)
+        if byte in followers:
+            return np.log2(whole / followers[byte])
+        escape = np.log2(whole / len(followers)) if followers else 0
+        return escape + (bits(lang, context[1:], byte) if context else 8)
+
+    asked = "abba баба 中é!"
+    data = b"   " + asked.encode()
+    lengths = [sum(bits(lang, data[i - 3:i], data[i]) for i in range(3, len(data))) for lang in "ab"]
+    assert model.trees[-1].bits(byte_runs(asked)).sum(axis=0) == pytest.approx(lengths)
+
+
 def test_languages_of_held_out_texts(spark):
     random = np.random.default_rng(5)
     words = {"one": ["the", "and", "thing", "with", "that"], "two": ["der", "und", "nicht", "für", "über"]}
