@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staygate.llm.fm_index import FMIndex
-from staygate.llm.rows import SLICE_ROWS, add_columns
+from staygate.llm.rows import SLICE_ROWS, add_columns, free_name
 from staygate.session import ensure_checkpoint_dir
 
 BLOCK_WORDS = 1_000_000
@@ -199,8 +199,9 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def remove_spans(found: DataFrame, text_col: str = "text") -> DataFrame:
     """``find_benchmark``'s rows with the hit spans cut out of the texts; other texts are unchanged."""
-    renamed = found.withColumnRenamed(text_col, "_whole")
-    cleaned = add_columns(renamed, ["_whole", "hit_spans"], f"`{text_col}` string", lambda: lambda texts, spans: [
+    whole = free_name(found, "_whole")
+    renamed = found.withColumnRenamed(text_col, whole)
+    cleaned = add_columns(renamed, [whole, "hit_spans"], f"`{text_col}` string", lambda: lambda texts, spans: [
         pa.array([cut_words(t, [(s["first"], s["last"]) for s in cut]) if cut else t
                   for t, cut in zip(texts, spans)], pa.string())])
     return cleaned.select(*[F.col(f"`{c}`") for c in found.columns])

@@ -9,19 +9,27 @@ adverts and the like is known by element or class name.
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygate.llm.page_tree import Page, blocks, read_page, text_hash
-from staygate.llm.rows import add_columns
+from staygate.llm.rows import add_columns, free_name
 from staygate.session import new_work_dir
 
-# Elements, and words in class, id or role, that mark what is not part of the main text.
+# Elements, and words of names in class, id or role, that mark what is not part of the main text.
 SIDE_ELEMENTS = frozenset("head nav footer aside form button dialog menu".split())
 SIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
     popup promo related share sidebar social sponsor sponsored subscribe widget""".split())
+# Words that only say where or how large a part of the page is; with any other word, as in 'social-history' or
+# 'ad-hoc', a name tells of the text instead.
+LAYOUT_WORDS = frozenset("""area bar block body bottom box button buttons column container content form global group header
+    inner item items left link links list main message module overlay page panel post posts right section signup site
+    slot top unit wrap wrapper""".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption table tr td th dl dt dd".split())
 MAIN_ELEMENTS = ("article", "main")
 
@@ -55,8 +63,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                  .agg(F.count(F.lit(1)).alias("_contents")).filter(F.col("_contents") >= min_pages))
     (found.join(recurring, ["_host", "_subtree"]).groupBy("_id").agg(F.collect_list("_subtree").alias("_template"))
      .write.parquet(f"{folder}/recurring"))
-    marked = pages.join(spark.read.parquet(f"{folder}/recurring"), F.col(id_col) == F.col("_id"), "left").drop("_id")
-    return add_columns(marked, [html_col, "_template"], "main_text string", _texts).drop("_template")
+    key, template = free_name(pages, "_id"), free_name(pages, "_template")
+    templates = spark.read.parquet(f"{folder}/recurring").toDF(key, template)
+    marked = pages.join(templates, F.col(f"`{id_col}`") == F.col(key), "left").drop(key)
+    return add_columns(marked, [html_col, template], "main_text string", _texts).drop(template)
 
 
 def _hashes():
@@ -74,13 +84,20 @@ def _texts():
     return compute
 
 
+@lru_cache(10_000)
+def is_side_name(name: str) -> bool:
+    """Whether a name such as 'ad', 'cookie-banner' or 'sidebar_left-2' is made of side and layout words alone."""
+    words = [w for w in re.split(r"[_-]+", name) if w and not w[0].isdigit()]
+    return not SIDE_NAMES.isdisjoint(words) and all(w in SIDE_NAMES or w in LAYOUT_WORDS for w in words)
+
+
 def _named_aside(page: Page) -> set[int]:
     """Elements that class, id or role marks as side matter.
 
     On the page itself, or on what holds most of its text, words such as 'right-sidebar' tell of the
     layout instead.  Links and ``SIDE_ELEMENTS`` do not count as text here.
     """
-    named = {i for i, e in enumerate(page.elements) if e.names & SIDE_NAMES and e.tag not in ("html", "body")}
+    named = {i for i, e in enumerate(page.elements) if any(map(is_side_name, e.names)) and e.tag not in ("html", "body")}
     if not named:
         return named
     sizes = [0] * len(page.elements)

@@ -103,8 +103,8 @@ def read_page(html: str) -> Page:
                     break
                 if elements[opened[depth]].tag in SCOPES:
                     break
-            names = frozenset(re.split(r"[\s_-]+", " ".join(a or b or c for a, b, c in
-                              _NAMES.findall(token["attributes"])).lower())) if "=" in token["attributes"] else frozenset()
+            names = frozenset(" ".join(a or b or c for a, b, c in _NAMES.findall(token["attributes"])).lower().split()) \
+                if "=" in token["attributes"] else frozenset()
             elements.append(Element(tag, names, opened[-1], token.start()))
             opened.append(len(elements) - 1)
         if tag not in INLINE and tag not in HIDDEN:

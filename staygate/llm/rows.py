@@ -37,3 +37,11 @@ def add_columns(df: DataFrame, inputs: list[str], added: str,
         pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

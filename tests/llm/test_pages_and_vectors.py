@@ -89,7 +89,8 @@ def test_names_of_the_layout_do_not_drop_the_page():
     cases = {
         "<html class=no-comments><body class='right-sidebar'><p>Text</p><div class=sidebar>no</div>": "Text",
         "<nav>Menu</nav><div>Our site</div><article class='post share-enabled'><p>A long text</p><div class=share>no</div></article>": "A long text",
-        "<div>A long line about our site</div><article class='post share-enabled'>Text</article>": "A long line about our site\nText",
+        "<div>A long line about our site</div><article class='post share'>Text</article>": "A long line about our site\nText",
+        "<div>A long line about our site</div><article class='post share-enabled'>Text</article>": "Text",
         "<div class='page has-sidebar'><p>A long text</p><div class=related>no</div></div>": "A long text",
         "<div class=menu><a>A long link</a><a>and another</a></div><div>Text</div>": "Text",
     }
@@ -97,6 +98,21 @@ def test_names_of_the_layout_do_not_drop_the_page():
         assert main_text(read_page(html), frozenset()) == text
 
 
+def test_names_of_the_text_do_not_drop_it():
+    page = "<article><p>A text that is much longer than the part beside it</p><div class='{}'>part</div></article>"
+    for name, kept in {"social-history": True, "ad-hoc": True, "related-work": True, "cookie-banner": False, "ad_slot-2": False,
+                       "related-posts": False, "x social": False, "site-footer": False}.items():
+        assert main_text(read_page(page.format(name)), frozenset()).endswith("part") == kept, name
+
+
+def test_main_text_beside_columns_with_names_of_its_own(spark):
+    site = "<div>Our site since 1999</div>"
+    pages = spark.createDataFrame([(i, "http://a/", f"{site}<div>Page {i}</div>", i, "x", "y") for i in range(12)],
+                                  "page_id long, url string, html string, _id int, _template string, MAIN_TEXT string")
+    rows = extract_main_text(pages).collect()
+    assert {(r["page_id"], r["main_text"], r["_id"], r["_template"]) for r in rows} == {(i, f"Page {i}", i, "x") for i in range(12)}
+
+
 def test_neighbours_reach_recall(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(1500, 16))
