@@ -45,7 +45,7 @@ class ContextModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         if not self.languages or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
-        runs = byte_runs(text)
+        runs = np.sort(byte_runs(text))  # found faster in order
         bits = sum(self.trees[-1].bits(runs[i:i + SLICE_BYTES]).sum(axis=0) for i in range(0, len(runs), SLICE_BYTES))
         best = int(bits.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
