@@ -17,7 +17,7 @@ ALERT_KEYWORDS = ["dirty", "broken", "rude", "smelly", "unsafe", "noisy", "cold"
 
 def keyword_alerts(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
                    keywords: list[str] = ALERT_KEYWORDS, available_now: bool = True,
-                   files_per_batch: int = 1) -> StreamingQuery:
+                   files_per_batch: int = 1, bytes_per_batch: int | None = None) -> StreamingQuery:
     """Write (review_id, listing_id, keyword, landed_at) for every accepted review row and alert
     keyword among its tokens, however old the file; read them with ``read_batches``."""
     words = F.array_intersect(F.array_distinct(tokens("review_text")),
@@ -26,6 +26,6 @@ def keyword_alerts(spark: SparkSession, landing_dir: str, sink_dir: str, checkpo
     def alerts(batch: DataFrame) -> DataFrame:
         return batch.distinct().select("review_id", "listing_id", F.explode(words).alias("keyword"), "landed_at")
 
-    accepted = landed_stream(spark, REVIEWS, landing_dir, files_per_batch).filter(
+    accepted = landed_stream(spark, REVIEWS, landing_dir, files_per_batch, bytes_per_batch).filter(
         ~R.any_fired([r for _, r in REVIEWS.rules()]))
     return write_batches(accepted, alerts, sink_dir, checkpoint_dir, available_now)
