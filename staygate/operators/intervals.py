@@ -47,15 +47,11 @@ def overlapping_stays(stays: DataFrame, key: str = "listing_id", ident: str = "b
     swept = blocked_scan(events, [key], _day("_t"), ["_t", "_typ"],
                          {"_ins": ("sum", F.col("_in")), "_outs": ("sum", F.col("_out"))})
     queries = swept.filter(F.col("_qid").isNotNull())
-    started = queries.filter(F.col("_typ") == 2).select(key, F.col("_qid").alias(ident),
-                                                        F.col("_ins").alias("_started"))
-    ended = queries.filter(F.col("_typ") == 1).select(key, F.col("_qid").alias(ident),
-                                                      F.col("_outs").alias("_ended"))
-
-    counts = (started.join(ended, on=[key, ident])
-              .withColumn("overlaps", (F.col("_started") - F.col("_ended") - 1).cast("long"))
-              .filter(F.col("overlaps") > 0)
-              .select(key, ident, "overlaps"))
+    # Both answers of a stay come from one pass over the sweep; joining them would run it twice.
+    counts = (queries.groupBy(key, F.col("_qid").alias(ident))
+              .agg((F.max(F.when(F.col("_typ") == 2, F.col("_ins"))) - F.max(F.when(F.col("_typ") == 1, F.col("_outs"))) - 1)
+                   .cast("long").alias("overlaps"))
+              .filter(F.col("overlaps") > 0))
 
     # Least (b_in, id) over stays with b_out > a_in: sweep by time descending; queries at a_in sort
     # before check-outs at the same instant, so a stay ending exactly at a_in is not counted.

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from staygate.__main__ import main
+from staygate.operators.intervals import overlapping_stays
 from staygate.plans import bookings, gate
 
 
@@ -57,3 +58,9 @@ def test_command_line_load(spark, capsys):
     assert "'archived_lines': 11" in capsys.readouterr().out
     assert main(["compact", "bookings", "--warehouse", root]) == 0
     assert len(Warehouse(spark, root).tables(BOOKINGS).files("facts")) == 1
+
+
+def test_overlaps_sweep_the_stays_three_times(spark):
+    stays = spark.createDataFrame([], "listing_id string, booking_id string, check_in_time timestamp, check_out_time timestamp")
+    plan = overlapping_stays(stays)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Window [") == 3 * 2  # within blocks, and over the blocks
