@@ -34,9 +34,8 @@ class CurrentTable:
     def merge(self, incoming: DataFrame) -> None:
         """Insert new keys and replace older versions of known keys.
 
-        New keys are appended as new files in their buckets.  Only buckets holding keys that are
-        already stored (corrections) are rewritten, with the greatest version per key over stored
-        and incoming rows; deciding which keys are known reads just the key column.
+        New keys are appended as new files in their buckets.  Only buckets holding keys with a stored
+        version below the incoming one (corrections) are rewritten, with the greatest version per key.
         """
         ensure_checkpoint_dir(self.spark)
         rows = incoming.filter(F.col(self.key).isNotNull()).withColumn(
@@ -46,10 +45,13 @@ class CurrentTable:
             latest.repartition(BUCKET).write.partitionBy(BUCKET).parquet(self.path)
             return
         stored = self.spark.read.parquet(self.path)
-        known = stored.select(self.key)
+        # Versions not above the stored one change nothing, so they are neither kept nor written again.
+        version = F.struct(*self.order, *[c for c in latest.columns if c not in (self.key, BUCKET, *self.order)])
+        known = stored.select(self.key, version.alias("_known"))
         # Cut lineage: both the rewrite and the append below must not read the files replaced.
-        latest = latest.join(known.withColumn("_known", F.lit(True)), self.key, "left").checkpoint()
-        touched = latest.filter(F.col("_known").isNotNull()).select(BUCKET).distinct()
+        latest = (latest.join(known, self.key, "left").filter(F.col("_known").isNull() | (version > F.col("_known")))
+                  .withColumn("_known", F.col("_known").isNotNull()).checkpoint())
+        touched = latest.filter("_known").select(BUCKET).distinct()
         in_touched = latest.join(touched, BUCKET, "left_semi").drop("_known")
         elsewhere = latest.join(touched, BUCKET, "left_anti").drop("_known")
         rewritten = latest_versions(

@@ -62,3 +62,15 @@ def test_raw_lines_numbered_across_file_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     want = {(os.path.basename(f), i + 1, line) for f, ls in files.items() for i, line in enumerate(ls)}
     assert {(os.path.basename(r.file_name), r.line_no, r.line) for r in got} == want
+
+
+def test_merging_known_versions_again_writes_nothing(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path / "state"), "id", ["at"], buckets=4)
+    rows = spark.createDataFrame([(f"k{i}", i, None if i % 2 else 1.5) for i in range(20)], "id string, at int, price double")
+    table.merge(rows)
+    files = sorted(tmp_path.rglob("*.parquet"))
+    table.merge(rows)
+    table.merge(rows.withColumn("at", rows.at - 1))
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+    table.merge(rows.filter("at = 3").withColumn("price", rows.at * 2.0))
+    assert {r.id: r.price for r in table.read().collect()} == {f"k{i}": 6.0 if i == 3 else None if i % 2 else 1.5 for i in range(20)}
