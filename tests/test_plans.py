@@ -8,6 +8,7 @@ import tempfile
 
 from staygate.__main__ import main
 from staygate.operators.intervals import overlapping_stays
+from staygate.operators.minhash import similar_pairs
 from staygate.plans import bookings, gate
 
 
@@ -37,6 +38,15 @@ def test_daily_revenue_shuffles_only_what_it_needs(spark, sf_dir):
     assert "listing_id" not in below_scan and "check_in_time" not in below_scan
 
 
+def test_similar_texts_shuffle_numbers_and_sign_each_text_once(spark):
+    texts = spark.range(3).selectExpr("concat('text', id) AS name", "transform(sequence(id, id + 99), x -> xxhash64(x)) AS triples")
+    pairs = similar_pairs(texts.distinct(), "name", "triples", 0.9)
+    assert sorted((r["_a"], r["_b"]) for r in pairs.collect()) == [("text0", "text1"), ("text0", "text2"), ("text1", "text2")]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2  # one for each side, which are alike and so run once
+    assert "name" not in next(line for line in plan.split("\n") if "Generate explode" in line)
+
+
 def test_command_line_report(spark, sf_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="run-cli-"), "report")
     assert main(["report", "daily_booking_revenue", sf_dir, out]) == 0
