@@ -9,6 +9,8 @@ members no more than the ``k + 1`` smallest keys can be among the best of anyone
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from staygate.operators.topk import top_k
 from staygate.session import new_work_dir
 
 BUSY = 200
+PAIRS_PER_TASK = 1_000_000
 
 
 def most_similar(members: DataFrame, key: str, member: str, k: int = 10, min_shared: int = 2, busy: int = BUSY) -> DataFrame:
@@ -32,7 +35,11 @@ def most_similar(members: DataFrame, key: str, member: str, k: int = 10, min_sha
     rows = spark.read.parquet(f"{folder}/members")
     per_member = rows.groupBy("member").agg(F.count(F.lit(1)).alias("keys")).filter(F.col("keys") > 1)
     crowded = per_member.filter(F.col("keys") > busy).select("member")
-    ordinary = rows.join(per_member.filter(F.col("keys") <= busy).select("member"), "member")
+    paired = per_member.filter(F.col("keys") <= busy)
+    # Few members make many pairs, so the pairs and not the size of the members decide how many tasks make them.
+    expected = paired.agg(F.sum(F.col("keys") * (F.col("keys") - 1) / 2)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(expected / PAIRS_PER_TASK))
+    ordinary = rows.join(paired.select("member"), "member").repartition(tasks, "member")
 
     badges = rows.join(crowded, "member").groupBy("key").agg(F.sort_array(F.collect_list("member")).alias("badge"))
     (rows.groupBy("key").agg(F.count(F.lit(1)).alias("size")).join(badges, "key", "left")

@@ -1,9 +1,11 @@
 """Similar listings against a SQL statement, and similar keys against brute force."""
 
 import random
+import re
 
 import pytest
 
+from staygate.operators import similar
 from staygate.operators.similar import most_similar
 from staygate.plans.recommendations import RECOMMENDATIONS_SQL, listing_recommendations
 from tests.statements import assert_same, duck
@@ -36,3 +38,11 @@ def test_similar_keys_equal_brute_force(spark, busy):
 
 def test_similar_keys_of_nothing(spark):
     assert most_similar(spark.createDataFrame([], "a string, b string"), "a", "b").count() == 0
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similar, "PAIRS_PER_TASK", 50, raising=False)
+    # 10 members with 20 keys each make 1900 pairs.
+    found = most_similar(spark.range(200).selectExpr("id % 20 AS key", "id div 20 AS member"), "key", "member", k=1)
+    assert {(r["key"], r["other"], r["shared"]) for r in found.collect()} == {(k, 0 if k else 1, 10) for k in range(20)}
+    assert re.search(r"hashpartitioning\(member#\d+L?, 38\)", found._jdf.queryExecution().executedPlan().toString())
