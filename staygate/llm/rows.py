@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: A slice has at most so many rows, and fewer if the rows of its batch are long.
 SLICE_ROWS = 256
+SLICE_BYTES = 256 << 10
 
 
 def add_columns(df: DataFrame, inputs: list[str], added: str,
@@ -29,8 +31,9 @@ def add_columns(df: DataFrame, inputs: list[str], added: str,
     def run(batches):
         compute = start()
         for batch in batches:
-            for first in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(first, SLICE_ROWS)
+            rows = max(1, min(SLICE_ROWS, SLICE_BYTES * batch.num_rows // max(1, batch.nbytes)))
+            for first in range(0, batch.num_rows, rows):
+                part = batch.slice(first, rows)
                 arrays = compute(*[part.column(i).to_pylist() for i in at])
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=names)
         # The worker process stays for other tasks and would keep this memory.

@@ -28,6 +28,8 @@ from staygate.llm.token_counts import SPACE_MARK, split_words
 # Lattices of known words may take so many bytes; twenty for an edge.
 REMEMBERED_BYTES = 60 << 20
 EDGE_BYTES = 20
+# The words of one more slice of texts come on top.
+ROOM = REMEMBERED_BYTES // EDGE_BYTES * 5 // 4
 WORDS_AT_ONCE = 4_096
 SLOT_BITS = 19
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -126,13 +128,16 @@ class WordLattices:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.first = Growing(np.int64)
+        self.reach, self.log_prob, self.log_rest = Growing(np.float32), Growing(np.float32), Growing(np.float32)
+        self.piece, self.next = Growing(np.int32), Growing(np.int32)
         self.clear()
 
     def clear(self) -> None:
         self.starts: dict[str, int] = {}
-        self.first = Growing(np.int64, [0])
-        self.reach, self.log_prob, self.log_rest = Growing(np.float32), Growing(np.float32), Growing(np.float32)
-        self.piece, self.next = Growing(np.int32), Growing(np.int32)
+        for held in (self.first, self.reach, self.log_prob, self.log_rest, self.piece, self.next):
+            held.clear()
+        self.first.extend([0])
 
     def add(self, words: set[str]) -> None:
         """Make the lattices of these words known; forgets all others when they take too much memory."""
@@ -235,16 +240,22 @@ def uniform(seeds: np.ndarray) -> np.ndarray:
 
 
 class Growing:
-    """An array that takes more values at its end without a copy each time."""
+    """An array that takes more values at its end, with room for as many as are remembered.
 
-    def __init__(self, kind: type, values=()):
-        self.size, self._held = 0, np.empty(1 << 12, kind)
-        self.extend(values)
+    Memory that is not written to is not taken, so the room costs nothing before it is used; arrays that grew by
+    copies would hold their values twice and leave gaps that the process keeps.
+    """
+
+    def __init__(self, kind: type):
+        self._held = np.empty(ROOM, kind)
+        self.clear()
+
+    def clear(self) -> None:
+        self.size, self.values = 0, self._held[:0]
 
     def extend(self, values) -> None:
         end = self.size + len(values)
         if end > len(self._held):
-            # Memory that is not written to is not taken, so only the values are copied.
             held = np.empty(end + end // 2, self._held.dtype)
             held[:self.size] = self._held[:self.size]
             self._held = held

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -14,6 +15,7 @@ from staygate.llm.decontaminate import find_benchmark, remove_spans
 from staygate.llm.language_id import byte_runs, learn_languages, predict_language
 from staygate.llm.line_dedup import drop_common_lines
 from staygate.llm.line_quality import learn_quality, score_quality
+from staygate.llm.rows import SLICE_BYTES, add_columns
 from staygate.llm.sampled_pieces import sample_pieces, sample_texts, WordLattices, Vocabulary
 from staygate.llm.simhash import near_duplicates
 from staygate.llm.token_counts import count_tokens, split_words
@@ -227,3 +229,20 @@ def test_documents_without_language_labels_are_kept(spark):
     assert keep_known_languages(spark, unlabelled, "").count() == 2
     labelled = spark.createDataFrame([(1, "some words", "en"), (2, "more words", None), (3, "12 34", None)], schema)
     assert {r["doc_id"] for r in keep_known_languages(spark, labelled, "").collect()} == {1, 2}
+
+
+def test_slices_of_long_texts_have_few_rows(spark):
+    docs = spark.range(64, numPartitions=1).selectExpr("id", "repeat('word ', 10000) AS text")
+    together = add_columns(docs, ["text"], "n int", lambda: lambda texts: [pa.array([len(texts)] * len(texts), pa.int32())])
+    sizes = [r.n for r in together.collect()]
+    assert len(sizes) == 64 and max(sizes) * 50_000 <= SLICE_BYTES
+
+
+def test_known_words_are_forgotten_without_new_memory(model):
+    with open(model, "rb") as f:
+        lattices = WordLattices(Vocabulary(f.read()))
+    held = lattices.piece._held
+    for n in range(3):
+        lattices.add({f"word{n}x{i}" for i in range(20_000)})
+        lattices.clear()
+    assert lattices.piece._held is held
