@@ -7,9 +7,11 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staygate.sinks.archive import archive_lines, read_archive, restore_file
 from staygate.sinks.current_table import CurrentTable
+from staygate.sinks.snapshots import ORIGIN, Snapshots, StoredTable
 
 
 def test_rearchiving_replaces_only_that_file(spark):
@@ -74,3 +76,23 @@ def test_merging_known_versions_again_writes_nothing(spark, tmp_path):
     assert sorted(tmp_path.rglob("*.parquet")) == files
     table.merge(rows.filter("at = 3").withColumn("price", rows.at * 2.0))
     assert {r.id: r.price for r in table.read().collect()} == {f"k{i}": 6.0 if i == 3 else None if i % 2 else 1.5 for i in range(20)}
+
+
+def test_rows_are_worked_out_once_for_a_load(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def day(n):
+        seen.add(1)
+        return f"2025-01-{n % 9 + 1:02d}"
+
+    schema = T.StructType([T.StructField("id", T.LongType()), *ORIGIN])
+    tables = Snapshots(spark, f"{tmp_path}/log", {"t": StoredTable(f"{tmp_path}/t", schema, ("id",))})
+    rows = spark.range(300).select("id", F.lit("f").alias("feed_file"), F.udf(day)("id").alias("load_date"))
+    base = tables.latest()
+    tables.publish(base, {"t": tables.stage("t", rows, base)})
+    assert seen.value == 300
+    stored = [(str(r.load_date), r.id) for r in tables.read("t").coalesce(1).collect()]
+    assert sorted(stored) == sorted((f"2025-01-{n % 9 + 1:02d}", n) for n in range(300))
+    for file in tables.files("t"):
+        held = [(r.load_date, r.id) for r in spark.read.parquet(file).collect()]
+        assert held == sorted(held)
