@@ -5,13 +5,16 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staygate.feeds import PAYMENTS
 from staygate.sinks.archive import archive_lines, read_archive, restore_file
 from staygate.sinks.current_table import CurrentTable
 from staygate.sinks.snapshots import ORIGIN, Snapshots, StoredTable
+from staygate.sinks.warehouse import Warehouse
 
 
 def test_rearchiving_replaces_only_that_file(spark):
@@ -96,3 +99,19 @@ def test_rows_are_worked_out_once_for_a_load(spark, tmp_path):
     for file in tables.files("t"):
         held = [(r.load_date, r.id) for r in spark.read.parquet(file).collect()]
         assert held == sorted(held)
+
+
+def test_the_tables_of_a_load_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    together, stage = threading.Barrier(4, timeout=60), Snapshots.stage
+
+    def wait_for_the_others(self, *args, **kwargs):
+        together.wait()
+        return stage(self, *args, **kwargs)
+
+    monkeypatch.setattr(Snapshots, "stage", wait_for_the_others)
+    wh = Warehouse(spark, str(tmp_path))
+    # Payments made up for this test.
+    landed = spark.createDataFrame([("P1", "B1", 5.0, "Cash", "landing/s/payments-2025-01-02.csv"),
+                                    ("P2", "B2", -1.0, "Cash", "landing/s/payments-2025-01-02.csv")], [*PAYMENTS.columns, "feed_file"])
+    wh.load(PAYMENTS, landed.withColumn("landed_at", F.lit("2025-01-02").cast("timestamp")))
+    assert wh.read_fact(PAYMENTS).count() == 1 and wh.read_quarantine(PAYMENTS).count() == 1
